@@ -26,9 +26,11 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None, app_name: str = "tickcast") -> SparkSession:
+                  checkpoint_dir: str | None = None, app_name: str = "tickcast",
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = (SparkSession.builder.master(master).appName(app_name)
+               .config("spark.driver.memory", driver_memory))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
