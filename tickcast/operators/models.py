@@ -49,11 +49,6 @@ MODEL_ROW = T.StructType([
 ])
 MODEL_COLUMNS = [f.name for f in MODEL_ROW.fields]
 
-PREDICTION_ROW = T.StructType([
-    T.StructField("qid", T.LongType()),
-    T.StructField("model", T.StringType()),
-    T.StructField("prediction", T.DoubleType()),
-])
 
 
 def _empty_models() -> pd.DataFrame:
@@ -177,12 +172,13 @@ def fit_python_models(train: DataFrame) -> DataFrame:
 
 # --- scoring ---------------------------------------------------------------------
 
-def _score_group(key, queries: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+def _score_group(id_cols, queries: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
     """Predict every query row with every non-linear model of one ticker."""
+    empty = pd.DataFrame({**{c: [] for c in id_cols}, "model": [], "prediction": []})
     if queries.empty or models.empty:
-        return pd.DataFrame({"qid": [], "model": [], "prediction": []})
+        return empty
     x = _matrix(queries)
-    qid = queries["qid"].to_numpy()
+    ids = {c: queries[c].to_numpy() for c in id_cols}
     out = []
     for name, part in models.groupby("model"):
         meta = part[part["kind"] == "meta"]
@@ -191,11 +187,13 @@ def _score_group(key, queries: pd.DataFrame, models: pd.DataFrame) -> pd.DataFra
             if nodes.empty or meta.empty:
                 continue
             fitted = trees.trees_from_rows(nodes)
-            preds = np.array([trees.predict_tree(t, x) for t in fitted])
+            total = np.zeros(x.shape[0])
+            for t in fitted:
+                total += trees.predict_tree(t, x)
             if name == "RandomForest":
-                pred = preds.mean(axis=0)
+                pred = total / len(fitted)
             else:
-                pred = float(meta["value"].iloc[0]) + preds.sum(axis=0)
+                pred = float(meta["value"].iloc[0]) + total
         elif name == "SVR":
             if meta.empty:
                 continue
@@ -211,10 +209,8 @@ def _score_group(key, queries: pd.DataFrame, models: pd.DataFrame) -> pd.DataFra
                                pts["point_date"].to_numpy(), x)
         else:
             continue
-        out.append(pd.DataFrame({"qid": qid, "model": name, "prediction": pred}))
-    if not out:
-        return pd.DataFrame({"qid": [], "model": [], "prediction": []})
-    return pd.concat(out, ignore_index=True)
+        out.append(pd.DataFrame({**ids, "model": name, "prediction": pred}))
+    return pd.concat(out, ignore_index=True) if out else empty
 
 
 def knn_predict(points: np.ndarray, labels: np.ndarray, dates: np.ndarray, x: np.ndarray,
@@ -231,28 +227,37 @@ def knn_predict(points: np.ndarray, labels: np.ndarray, dates: np.ndarray, x: np
     return out
 
 
-def score(queries: DataFrame, model_rows: DataFrame, rows_per_bucket: int = 20000) -> DataFrame:
-    """(qid, model, prediction) for every query row and every stored model of its ticker.
+def score(queries: DataFrame, model_rows: DataFrame, id_cols=("qid",),
+          rows_per_bucket: int = 20000) -> DataFrame:
+    """(id columns, model, prediction) for every query row and stored model of its ticker.
 
-    ``queries`` holds qid, ticker and scores. A ticker with many query rows
-    is split into buckets of about ``rows_per_bucket`` rows; its model rows
-    are repeated once per bucket, so no task receives more than one bucket.
+    ``queries`` holds the id columns, ticker and scores. A ticker with many
+    query rows is split into buckets of about ``rows_per_bucket`` rows; its
+    model rows are repeated once per bucket, so the work of a heavily queried
+    ticker spreads over tasks and no task receives more than one bucket.
     """
+    id_cols = list(id_cols)
     per_ticker = queries.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n")).select(
         "ticker", (F.floor((F.col("_n") - 1) / rows_per_bucket) + 1).cast("int").alias("_buckets"))
     q = (queries.join(per_ticker, "ticker")
-         .withColumn("bucket", F.pmod(F.xxhash64("qid"), F.col("_buckets")).cast("int"))
-         .select("ticker", "bucket", "qid", "scores"))
+         .withColumn("bucket", F.pmod(F.xxhash64(*id_cols), F.col("_buckets")).cast("int"))
+         .select("ticker", "bucket", *[c for c in id_cols if c != "ticker"], "scores"))
     nonlinear = model_rows.where(F.col("kind") != "linear")
     m = (nonlinear.join(per_ticker, "ticker")
          .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)))
          .drop("_buckets"))
+    out_schema = T.StructType([queries.schema[c] for c in id_cols] + [
+        T.StructField("model", T.StringType()), T.StructField("prediction", T.DoubleType())])
+
+    def run(qp: pd.DataFrame, mp: pd.DataFrame) -> pd.DataFrame:
+        return _score_group(id_cols, qp, mp)
+
     scored = (q.groupBy("ticker", "bucket").cogroup(m.groupBy("ticker", "bucket"))
-              .applyInPandas(_score_group, PREDICTION_ROW))
+              .applyInPandas(run, out_schema))
     linear = (queries.join(model_rows.where(F.col("kind") == "linear")
                            .select("ticker", "model", F.col("value").alias("_b"), F.col("vec").alias("_w")),
                            "ticker")
-              .select("qid", "model", (F.col("_b") + F.aggregate(
+              .select(*id_cols, "model", (F.col("_b") + F.aggregate(
                   F.zip_with("scores", "_w", lambda a, b: a * b), F.lit(0.0),
                   lambda acc, v: acc + v)).alias("prediction")))
     return scored.unionByName(linear)
