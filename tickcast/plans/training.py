@@ -19,6 +19,10 @@ from tickcast.session import job_dir
 from tickcast.sources import model_store, tables
 
 
+METRICS_SCHEMA = ("ticker string, model string, model_order int, n_train bigint, n_test bigint, k int, "
+                  "train_start date, train_end date, mse double, r2 double")
+
+
 def supported_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_tickers(spark, data_dir).where("supported").select("ticker").distinct()
 
@@ -66,6 +70,8 @@ def train(spark: SparkSession, clean: DataFrame, store: str, tickers: DataFrame
     rows = split_rows(clean, tickers, start, end)
     scaler, pca, scored = preprocess_rows(rows)
     scored = scored.withColumn("qid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    if scored.isEmpty():
+        return spark.createDataFrame([], METRICS_SCHEMA)
     train_rows = scored.where(~F.col("is_holdout"))
     span = train_rows.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("n_train"), F.min("trade_date").alias("train_start"),
