@@ -51,8 +51,21 @@ MODEL_COLUMNS = [f.name for f in MODEL_ROW.fields]
 
 
 
+def _dtype(t: T.DataType) -> str:
+    if isinstance(t, T.DoubleType):
+        return "float64"
+    if isinstance(t, (T.IntegerType, T.LongType)):
+        return "int64"
+    return "object"
+
+
+def empty_frame(struct: T.StructType) -> pd.DataFrame:
+    """A typed empty frame; grouped Python tasks must not return untyped empty columns."""
+    return pd.DataFrame({f.name: pd.Series([], dtype=_dtype(f.dataType)) for f in struct.fields})
+
+
 def _empty_models() -> pd.DataFrame:
-    return pd.DataFrame({c: pd.Series(dtype="object") for c in MODEL_COLUMNS})
+    return empty_frame(MODEL_ROW)
 
 
 def _frame(rows: dict, n: int, **const) -> pd.DataFrame:
@@ -172,9 +185,9 @@ def fit_python_models(train: DataFrame) -> DataFrame:
 
 # --- scoring ---------------------------------------------------------------------
 
-def _score_group(id_cols, queries: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
+def _score_group(id_cols, queries: pd.DataFrame, models: pd.DataFrame, out_schema) -> pd.DataFrame:
     """Predict every query row with every non-linear model of one ticker."""
-    empty = pd.DataFrame({**{c: [] for c in id_cols}, "model": [], "prediction": []})
+    empty = empty_frame(out_schema)
     if queries.empty or models.empty:
         return empty
     x = _matrix(queries)
@@ -250,7 +263,7 @@ def score(queries: DataFrame, model_rows: DataFrame, id_cols=("qid",),
         T.StructField("model", T.StringType()), T.StructField("prediction", T.DoubleType())])
 
     def run(qp: pd.DataFrame, mp: pd.DataFrame) -> pd.DataFrame:
-        return _score_group(id_cols, qp, mp)
+        return _score_group(id_cols, qp, mp, out_schema)
 
     scored = (q.groupBy("ticker", "bucket").cogroup(m.groupBy("ticker", "bucket"))
               .applyInPandas(run, out_schema))

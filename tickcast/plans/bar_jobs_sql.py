@@ -229,3 +229,21 @@ SELECT g.ticker, coalesce(n, 0) AS n_feature_rows, coalesce(n, 0) >= 30 AS accep
 FROM gate g LEFT JOIN (
   SELECT ticker, count(*) AS n FROM enriched WHERE {NOT_NULL} GROUP BY ticker) USING (ticker)
 WHERE g.n_blocking = 0"""
+
+SINK_RAW_CSV_SQL = _with() + (
+    "SELECT ticker, trade_date, open, high, low, close, volume, dividends, stock_splits FROM usable")
+
+SINK_ISSUES_CSV_SQL = _with() + f"""
+SELECT ticker, issue_type, trade_date, ingest_seq, open, high, low, close, volume, dividends, stock_splits
+FROM (
+  SELECT {ISSUE_SELECT}, 'Duplicates' AS issue_type FROM (
+    SELECT *, count(*) OVER (PARTITION BY ticker, trade_date) AS n FROM deliv) WHERE n > 1
+  UNION ALL SELECT {ISSUE_SELECT}, 'Missing' FROM flagged WHERE is_missing
+  UNION ALL SELECT {ISSUE_SELECT}, 'Invalid_Prices' FROM flagged WHERE is_invalid_prices
+  UNION ALL SELECT {ISSUE_SELECT}, 'Invalid_Volume' FROM flagged WHERE is_invalid_volume
+  UNION ALL SELECT {ISSUE_SELECT}, 'Invalid_HL' FROM flagged WHERE is_invalid_hl
+)"""
+
+MERGE_BAR_DELIVERIES_SQL = _with() + (
+    "SELECT ticker, trade_date, open, high, low, close, volume, dividends, stock_splits, ingest_seq, "
+    "fetched_at FROM clean")

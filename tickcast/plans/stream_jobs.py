@@ -1,0 +1,42 @@
+"""Batch entry points for merging deliveries and forecasting from the latest bar."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickcast import schema
+from tickcast.operators import evaluate, models, preprocess, quality
+from tickcast.operators.indicators import add_indicators
+from tickcast.plans import inputs, training
+from tickcast.session import job_dir
+from tickcast.sources import merge, model_store
+
+
+def merge_bar_deliveries(spark: SparkSession, data_dir: str, boundaries: list[int] | None = None) -> DataFrame:
+    """The bars table after applying all deliveries in ingest order, batch by batch."""
+    rows = inputs.deliveries(spark, data_dir)
+    edges = boundaries or merge.default_boundaries(rows)
+    return merge.merge_batches(spark, rows, job_dir(spark, data_dir, "merged_bars", "bars"), edges)
+
+
+def forecast_latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best stored model applied to each trained series' latest bar (no label needed)."""
+    store = training.trained_store(spark, data_dir)
+    bars = quality.keep_valid_series(inputs.clean_bars(spark, data_dir))
+    enriched = add_indicators(bars)
+    latest = (enriched.groupBy("ticker").agg(F.max_by(F.struct("*"), F.col("trade_date")).alias("b"))
+              .select("b.*"))
+    complete = latest.na.drop("any", subset=[*schema.BAR_VALUE_COLUMNS, *schema.FEATURES])
+    rows = complete.select("ticker", "trade_date", "close",
+                           F.array(*[F.col(c).cast("double") for c in schema.FEATURES]).alias("features"))
+    scaler = model_store.load(spark, store, "scaler").select("ticker", "mean", "scale")
+    pca = model_store.load(spark, store, "pca").select("ticker", "center", "components", "k")
+    scored = preprocess.project(preprocess.standardise(rows, scaler), pca)
+    best = evaluate.best(model_store.load(spark, store, "metrics"))
+    chosen = (model_store.load(spark, store, "models")
+              .join(best.select("ticker", F.col("best_model").alias("model")), ["ticker", "model"]))
+    preds = models.score(scored.select("ticker", "scores"), chosen, id_cols=("ticker",))
+    return (scored.select("ticker", F.col("trade_date").alias("feature_date"), F.col("close").alias("current_price"))
+            .join(preds, "ticker")
+            .select("ticker", F.col("model").alias("best_model"), "feature_date", "current_price", "prediction"))
