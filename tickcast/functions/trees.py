@@ -276,3 +276,4 @@ def trees_from_rows(df):
         tree.update({c: part[c].to_numpy(dtype=float) for c in ("threshold", "value")})
         trees.append(tree)
     return trees
+

@@ -76,6 +76,17 @@ def _frame(rows: dict, n: int, **const) -> pd.DataFrame:
     return df[MODEL_COLUMNS]
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition by ``keys`` into the session's shuffle partition count.
+
+    Grouped Python stages are CPU-bound while their input is small in bytes;
+    an explicit partition count keeps adaptive execution from coalescing them
+    into a handful of tasks, and the grouping reuses this partitioning.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def _matrix(pdf: pd.DataFrame, col: str = "scores") -> np.ndarray:
     vals = pdf[col].tolist()
     if not vals:
@@ -176,10 +187,11 @@ def _fit_forest_batch(pdf: pd.DataFrame) -> pd.DataFrame:
 def fit_python_models(train: DataFrame) -> DataFrame:
     """Boosted trees, the kernel machine and the forest, as model rows."""
     cols = train.select("ticker", "trade_date", "scores", "target")
-    boosted = cols.groupBy("ticker").applyInPandas(_fit_group, MODEL_ROW)
+    boosted = spread(cols, "ticker").groupBy("ticker").applyInPandas(_fit_group, MODEL_ROW)
     n_batches = (FOREST_TREES + FOREST_BATCH - 1) // FOREST_BATCH
-    forest = (cols.withColumn("tree_batch", F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1))))
-              .groupBy("ticker", "tree_batch").applyInPandas(_fit_forest_batch, MODEL_ROW))
+    batches = cols.withColumn("tree_batch", F.explode(F.sequence(F.lit(0), F.lit(n_batches - 1))))
+    forest = (spread(batches, "ticker", "tree_batch").groupBy("ticker", "tree_batch")
+              .applyInPandas(_fit_forest_batch, MODEL_ROW))
     return boosted.unionByName(forest)
 
 
@@ -227,16 +239,28 @@ def _score_group(id_cols, queries: pd.DataFrame, models: pd.DataFrame, out_schem
 
 
 def knn_predict(points: np.ndarray, labels: np.ndarray, dates: np.ndarray, x: np.ndarray,
-                k: int = KNN_NEIGHBOURS, block: int = 2048) -> np.ndarray:
-    """Mean label of the k nearest points (Euclidean); equal distances prefer earlier dates."""
+                k: int = KNN_NEIGHBOURS, block: int = 512) -> np.ndarray:
+    """Mean label of the k nearest points (Euclidean); equal distances prefer earlier dates.
+
+    The k-th smallest distance is found by partial selection; only rows with
+    a tie across that boundary fall back to a full stable sort.
+    """
     order = np.argsort(dates, kind="stable")
     points, labels = points[order], labels[order]
     out = np.empty(x.shape[0])
     for s in range(0, x.shape[0], block):
         q = x[s:s + block]
-        d2 = ((q[:, None, :] - points[None, :, :]) ** 2).sum(-1)
-        idx = np.argsort(d2, axis=1, kind="stable")[:, :k]
-        out[s:s + block] = labels[idx].mean(axis=1)
+        d2 = np.zeros((q.shape[0], points.shape[0]))
+        for j in range(points.shape[1]):
+            diff = q[:, j:j + 1] - points[None, :, j]
+            d2 += diff * diff
+        kth = np.partition(d2, k - 1, axis=1)[:, k - 1:k]
+        mask = d2 <= kth
+        counts = mask.sum(axis=1)
+        res = np.where(mask, labels[None, :], 0.0).sum(axis=1) / k
+        for r in np.nonzero(counts != k)[0]:
+            res[r] = labels[np.argsort(d2[r], kind="stable")[:k]].mean()
+        out[s:s + block] = res
     return out
 
 
@@ -265,7 +289,8 @@ def score(queries: DataFrame, model_rows: DataFrame, id_cols=("qid",),
     def run(qp: pd.DataFrame, mp: pd.DataFrame) -> pd.DataFrame:
         return _score_group(id_cols, qp, mp, out_schema)
 
-    scored = (q.groupBy("ticker", "bucket").cogroup(m.groupBy("ticker", "bucket"))
+    scored = (spread(q, "ticker", "bucket").groupBy("ticker", "bucket")
+              .cogroup(spread(m, "ticker", "bucket").groupBy("ticker", "bucket"))
               .applyInPandas(run, out_schema))
     linear = (queries.join(model_rows.where(F.col("kind") == "linear")
                            .select("ticker", "model", F.col("value").alias("_b"), F.col("vec").alias("_w")),

@@ -137,3 +137,36 @@ def project(scaled_rows: DataFrame, pca: DataFrame) -> DataFrame:
     centred = F.zip_with(F.col("scaled"), F.col("_center"), lambda a, b: a - b)
     scores = F.transform(F.col("_axes"), lambda axis: dot(centred, axis))
     return joined.withColumn("scores", scores).drop("_center", "_axes")
+
+
+def fused_map(scaler: DataFrame, pca: DataFrame) -> DataFrame:
+    """Per ticker, the scaler and PCA folded into one affine map: scores = b + W x.
+
+    W[j][i] = loading[j][i] / scale[i] and b[j] = -sum_i loading[j][i] *
+    (mean[i] / scale[i] + centre[i]); rows beyond k are zero. Computed on one
+    row per ticker.
+    """
+    s = scaler.select("ticker", F.col("mean").alias("_m"), F.col("scale").alias("_s"))
+    p = pca.select("ticker", "k", "center", "components")
+    j = p.join(s, "ticker")
+    idx = F.sequence(F.lit(0), F.lit(N_FEATURES - 1))
+    w = F.transform(F.col("components"), lambda axis, r: F.when(
+        r < F.col("k"), F.zip_with(axis, F.col("_s"), lambda a, sc: a / sc)).otherwise(
+        F.array_repeat(F.lit(0.0), N_FEATURES)))
+    offset = F.transform(idx, lambda i: F.col("_m")[i] / F.col("_s")[i] + F.col("center")[i])
+    b = F.transform(F.col("components"), lambda axis, r: F.when(
+        r < F.col("k"), -dot(axis, offset)).otherwise(F.lit(0.0)))
+    return j.select("ticker", "k", w.alias("w"), b.alias("b"))
+
+
+def project_columns(rows: DataFrame, fused: DataFrame) -> DataFrame:
+    """Add ``scores`` from the 18 feature columns with plain (code-generated) arithmetic."""
+    joined = rows.join(fused.select("ticker", F.col("k").alias("_k"), F.col("w").alias("_w"),
+                                    F.col("b").alias("_b")), "ticker")
+    terms = []
+    for j in range(N_FEATURES):
+        acc = F.col("_b")[j]
+        for i, name in enumerate(schema.FEATURES):
+            acc = acc + F.col(name).cast("double") * F.col("_w")[j][i]
+        terms.append(acc)
+    return joined.withColumn("scores", F.slice(F.array(*terms), 1, F.col("_k"))).drop("_k", "_w", "_b")

@@ -66,10 +66,19 @@ def holdout_predictions(scores: DataFrame, model_rows: DataFrame) -> DataFrame:
 
 def train(spark: SparkSession, clean: DataFrame, store: str, tickers: DataFrame | None = None,
           start=inputs.TRAIN_START, end=inputs.TRAIN_END) -> DataFrame:
-    """Train, store and evaluate; returns one row per ticker and model with its metrics."""
-    rows = split_rows(clean, tickers, start, end)
-    scaler, pca, scored = preprocess_rows(rows)
-    scored = scored.withColumn("qid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    """Train, store and evaluate; returns one row per ticker and model with its metrics.
+
+    The split rows, the two fitted transforms and the projected rows are
+    checkpointed: each is read by several later steps, and the checkpoint
+    cuts the lineage back to the raw deliveries.
+    """
+    rows = split_rows(clean, tickers, start, end).checkpoint(eager=True)
+    train_part = rows.where(~F.col("is_holdout"))
+    scaler = preprocess.fit_scaler(train_part).checkpoint(eager=True)
+    scaled = preprocess.standardise(rows, scaler)
+    pca = preprocess.fit_pca(scaled.where(~F.col("is_holdout"))).checkpoint(eager=True)
+    scored = (preprocess.project(scaled, pca).withColumn("qid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     if scored.isEmpty():
         return spark.createDataFrame([], METRICS_SCHEMA)
     train_rows = scored.where(~F.col("is_holdout"))
