@@ -197,17 +197,34 @@ def fit_python_models(train: DataFrame) -> DataFrame:
 
 # --- scoring ---------------------------------------------------------------------
 
-def _score_group(id_cols, queries: pd.DataFrame, models: pd.DataFrame, out_schema) -> pd.DataFrame:
-    """Predict every query row with every non-linear model of one ticker."""
+def _inputs(queries: pd.DataFrame, models: pd.DataFrame, vector: str) -> np.ndarray:
+    """Component scores of the query rows: given, or from raw features by the ticker's affine map."""
+    x = _matrix(queries, vector)
+    if vector == "scores":
+        return x
+    aff = models[models["kind"] == "affine"]
+    k = int(aff["value"].iloc[0])
+    flat = np.asarray(aff["vec"].iloc[0], dtype=float)
+    w = flat[:k * x.shape[1]].reshape(k, x.shape[1])
+    return x @ w.T + flat[k * x.shape[1]:]
+
+
+def _score_group(id_cols, vector, queries: pd.DataFrame, models: pd.DataFrame, out_schema) -> pd.DataFrame:
+    """Predict every query row with every model of one ticker."""
     empty = empty_frame(out_schema)
     if queries.empty or models.empty:
         return empty
-    x = _matrix(queries)
+    if vector != "scores" and not (models["kind"] == "affine").any():
+        return empty
+    x = _inputs(queries, models, vector)
     ids = {c: queries[c].to_numpy() for c in id_cols}
     out = []
     for name, part in models.groupby("model"):
         meta = part[part["kind"] == "meta"]
-        if name in ("XGBoost", "LightGBM", "RandomForest"):
+        if name == "Ridge":
+            lin = part[part["kind"] == "linear"]
+            pred = float(lin["value"].iloc[0]) + x @ np.asarray(lin["vec"].iloc[0], dtype=float)
+        elif name in ("XGBoost", "LightGBM", "RandomForest"):
             nodes = part[part["kind"] == "node"]
             if nodes.empty or meta.empty:
                 continue
@@ -264,38 +281,42 @@ def knn_predict(points: np.ndarray, labels: np.ndarray, dates: np.ndarray, x: np
     return out
 
 
-def score(queries: DataFrame, model_rows: DataFrame, id_cols=("qid",),
+def affine_rows(fused: DataFrame) -> DataFrame:
+    """One model row per ticker carrying its scaler-and-PCA map: vec = W (k x 18, row-major) then b."""
+    flat = F.concat(F.flatten(F.slice("w", 1, F.col("k"))), F.slice("b", 1, F.col("k")))
+    return fused.select(
+        "ticker", F.lit("_affine").alias("model"), F.lit("affine").alias("kind"),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in MODEL_ROW.fields[3:9]],
+        F.col("k").cast("double").alias("value"), flat.alias("vec"),
+        F.lit(None).cast("date").alias("point_date"))
+
+
+def score(queries: DataFrame, model_rows: DataFrame, id_cols=("qid",), vector: str = "scores",
           rows_per_bucket: int = 20000) -> DataFrame:
     """(id columns, model, prediction) for every query row and stored model of its ticker.
 
-    ``queries`` holds the id columns, ticker and scores. A ticker with many
-    query rows is split into buckets of about ``rows_per_bucket`` rows; its
-    model rows are repeated once per bucket, so the work of a heavily queried
-    ticker spreads over tasks and no task receives more than one bucket.
+    ``queries`` holds the id columns, ticker and ``vector``: component
+    ``scores``, or raw ``features`` when ``model_rows`` include the ticker's
+    affine map (see ``affine_rows``). A ticker with many query rows is split
+    into buckets of about ``rows_per_bucket`` rows; its model rows are
+    repeated once per bucket, so the work of a heavily queried ticker spreads
+    over tasks and no task receives more than one bucket.
     """
     id_cols = list(id_cols)
     per_ticker = queries.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n")).select(
         "ticker", (F.floor((F.col("_n") - 1) / rows_per_bucket) + 1).cast("int").alias("_buckets"))
     q = (queries.join(per_ticker, "ticker")
          .withColumn("bucket", F.pmod(F.xxhash64(*id_cols), F.col("_buckets")).cast("int"))
-         .select("ticker", "bucket", *[c for c in id_cols if c != "ticker"], "scores"))
-    nonlinear = model_rows.where(F.col("kind") != "linear")
-    m = (nonlinear.join(per_ticker, "ticker")
+         .select("ticker", "bucket", *[c for c in id_cols if c != "ticker"], vector))
+    m = (model_rows.join(per_ticker, "ticker")
          .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)))
          .drop("_buckets"))
     out_schema = T.StructType([queries.schema[c] for c in id_cols] + [
         T.StructField("model", T.StringType()), T.StructField("prediction", T.DoubleType())])
 
     def run(qp: pd.DataFrame, mp: pd.DataFrame) -> pd.DataFrame:
-        return _score_group(id_cols, qp, mp, out_schema)
-
-    scored = (spread(q, "ticker", "bucket").groupBy("ticker", "bucket")
-              .cogroup(spread(m, "ticker", "bucket").groupBy("ticker", "bucket"))
-              .applyInPandas(run, out_schema))
-    linear = (queries.join(model_rows.where(F.col("kind") == "linear")
-                           .select("ticker", "model", F.col("value").alias("_b"), F.col("vec").alias("_w")),
-                           "ticker")
-              .select(*id_cols, "model", (F.col("_b") + F.aggregate(
-                  F.zip_with("scores", "_w", lambda a, b: a * b), F.lit(0.0),
-                  lambda acc, v: acc + v)).alias("prediction")))
-    return scored.unionByName(linear)
+        return _score_group(id_cols, vector, qp, mp, out_schema)
+
+    return (spread(q, "ticker", "bucket").groupBy("ticker", "bucket")
+            .cogroup(spread(m, "ticker", "bucket").groupBy("ticker", "bucket"))
+            .applyInPandas(run, out_schema))

@@ -158,15 +158,3 @@ def fused_map(scaler: DataFrame, pca: DataFrame) -> DataFrame:
         r < F.col("k"), -dot(axis, offset)).otherwise(F.lit(0.0)))
     return j.select("ticker", "k", w.alias("w"), b.alias("b"))
 
-
-def project_columns(rows: DataFrame, fused: DataFrame) -> DataFrame:
-    """Add ``scores`` from the 18 feature columns with plain (code-generated) arithmetic."""
-    joined = rows.join(fused.select("ticker", F.col("k").alias("_k"), F.col("w").alias("_w"),
-                                    F.col("b").alias("_b")), "ticker")
-    terms = []
-    for j in range(N_FEATURES):
-        acc = F.col("_b")[j]
-        for i, name in enumerate(schema.FEATURES):
-            acc = acc + F.col(name).cast("double") * F.col("_w")[j][i]
-        terms.append(acc)
-    return joined.withColumn("scores", F.slice(F.array(*terms), 1, F.col("_k"))).drop("_k", "_w", "_b")

@@ -32,11 +32,11 @@ def forecast_latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
                            F.array(*[F.col(c).cast("double") for c in schema.FEATURES]).alias("features"))
     scaler = model_store.load(spark, store, "scaler").select("ticker", "mean", "scale")
     pca = model_store.load(spark, store, "pca").select("ticker", "center", "components", "k")
-    scored = preprocess.project(preprocess.standardise(rows, scaler), pca)
     best = evaluate.best(model_store.load(spark, store, "metrics"))
     chosen = (model_store.load(spark, store, "models")
-              .join(best.select("ticker", F.col("best_model").alias("model")), ["ticker", "model"]))
-    preds = models.score(scored.select("ticker", "scores"), chosen, id_cols=("ticker",))
-    return (scored.select("ticker", F.col("trade_date").alias("feature_date"), F.col("close").alias("current_price"))
+              .join(best.select("ticker", F.col("best_model").alias("model")), ["ticker", "model"])
+              .unionByName(models.affine_rows(preprocess.fused_map(scaler, pca))))
+    preds = models.score(rows.select("ticker", "features"), chosen, id_cols=("ticker",), vector="features")
+    return (rows.select("ticker", F.col("trade_date").alias("feature_date"), F.col("close").alias("current_price"))
             .join(preds, "ticker")
             .select("ticker", F.col("model").alias("best_model"), "feature_date", "current_price", "prediction"))
