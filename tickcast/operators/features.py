@@ -43,11 +43,6 @@ def feature_vectors(features: DataFrame, keys=("ticker",)) -> DataFrame:
                            "target")
 
 
-def holdout_size(n):
-    """ceil(0.2 * n) in integer arithmetic."""
-    return F.floor((n + F.lit(4)) / F.lit(5)).cast("long") if not isinstance(n, int) else (n + 4) // 5
-
-
 def with_split(features: DataFrame, keys=("ticker",)) -> DataFrame:
     """Add ``row_no`` (1..n by date), ``n_rows`` and ``is_holdout`` (last ceil(n/5) rows)."""
     keys = list(keys)

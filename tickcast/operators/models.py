@@ -197,6 +197,42 @@ def fit_python_models(train: DataFrame) -> DataFrame:
 
 # --- scoring ---------------------------------------------------------------------
 
+PACKED_FIELDS = ["tree", "node", "feature", "threshold", "left", "right", "value", "vec", "point_date"]
+
+
+def pack(model_rows: DataFrame) -> DataFrame:
+    """One row per ticker, model and row kind, each field collected into an array.
+
+    Scoring repeats a ticker's model set once per query bucket; packed, that
+    is a handful of rows instead of one row per tree node or neighbour point.
+    All lists come from one aggregation, so their orders agree; nulls are
+    replaced by fillers first (``collect_list`` would skip them and shift the
+    lists), and no model kind reads a field it does not set.
+    """
+    fill = {"tree": F.lit(-1), "node": F.lit(-1), "feature": F.lit(-1), "left": F.lit(-1),
+            "right": F.lit(-1), "threshold": F.lit(float("nan")), "value": F.lit(float("nan")),
+            "vec": F.array().cast("array<double>"), "point_date": F.lit("1970-01-01").cast("date")}
+    filled = model_rows.select("ticker", "model", "kind",
+                               *[F.coalesce(F.col(c), fill[c]).alias(c) for c in PACKED_FIELDS])
+    return filled.groupBy("ticker", "model", "kind").agg(
+        *[F.collect_list(F.col(c)).alias(c) for c in PACKED_FIELDS])
+
+
+def _unpack(packed: pd.DataFrame) -> pd.DataFrame:
+    """The long model-row frame of one ticker from its packed rows."""
+    parts = []
+    for r in packed.itertuples(index=False):
+        n = len(r.value)
+        cols = {"model": [r.model] * n, "kind": [r.kind] * n}
+        for c in PACKED_FIELDS:
+            v = getattr(r, c)
+            cols[c] = list(v) if c in ("vec", "point_date") else np.asarray(v)
+        parts.append(pd.DataFrame(cols))
+    if not parts:
+        return pd.DataFrame({c: [] for c in ["model", "kind", *PACKED_FIELDS]})
+    return pd.concat(parts, ignore_index=True)
+
+
 def _inputs(queries: pd.DataFrame, models: pd.DataFrame, vector: str) -> np.ndarray:
     """Component scores of the query rows: given, or from raw features by the ticker's affine map."""
     x = _matrix(queries, vector)
@@ -214,6 +250,7 @@ def _score_group(id_cols, vector, queries: pd.DataFrame, models: pd.DataFrame, o
     empty = empty_frame(out_schema)
     if queries.empty or models.empty:
         return empty
+    models = _unpack(models)
     if vector != "scores" and not (models["kind"] == "affine").any():
         return empty
     x = _inputs(queries, models, vector)
@@ -308,7 +345,7 @@ def score(queries: DataFrame, model_rows: DataFrame, id_cols=("qid",), vector: s
     q = (queries.join(per_ticker, "ticker")
          .withColumn("bucket", F.pmod(F.xxhash64(*id_cols), F.col("_buckets")).cast("int"))
          .select("ticker", "bucket", *[c for c in id_cols if c != "ticker"], vector))
-    m = (model_rows.join(per_ticker, "ticker")
+    m = (pack(model_rows).join(per_ticker, "ticker")
          .withColumn("bucket", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)))
          .drop("_buckets"))
     out_schema = T.StructType([queries.schema[c] for c in id_cols] + [

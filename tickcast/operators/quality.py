@@ -140,11 +140,13 @@ def summary(deliv: DataFrame, clean: DataFrame) -> DataFrame:
 def keep_valid_series(clean: DataFrame) -> DataFrame:
     """Clean bars of tickers without value issues.
 
-    Written as a window over the ticker so that it shares the exchange with
-    the indicator windows that normally follow.
+    Written as a window over the ticker, ordered by date with a whole-series
+    frame, so that it shares the exchange and the sort with the indicator
+    windows that normally follow.
     """
     flagged = with_issue_flags(clean)
-    per_ticker = Window.partitionBy("ticker")
+    per_ticker = Window.partitionBy("ticker").orderBy("trade_date").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
     return (flagged.withColumn("_bad", F.max(F.col("is_blocking").cast("int")).over(per_ticker))
             .where(F.col("_bad") == 0)
             .drop("_bad", "is_blocking", *issue_flags().keys()))

@@ -15,7 +15,9 @@ from tickcast.operators import features as feat
 from tickcast.operators import quality
 from tickcast.operators.indicators import add_indicators
 from tickcast.plans import inputs
+from tickcast.session import job_dir
 from tickcast.sources import bars as bar_source
+from tickcast.sources import tables
 
 INDICATOR_COLUMNS = {
     "returns": ["close", "returns"],
@@ -34,8 +36,20 @@ INDICATOR_COLUMNS = {
 
 
 def ingest_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed bars: one row per distinct delivery of a parseable row."""
-    return inputs.deliveries(spark, data_dir).select(*bar_source.TYPED_BAR_COLUMNS)
+    """Typed bars: one row per distinct delivery of a parseable row.
+
+    Writes the typed table partitioned by ticker and the quarantine table of
+    unreadable rows with their reason, then returns the typed table read back.
+    """
+    out = job_dir(spark, data_dir, "ingest")
+    bar_source.write_ingested(tables.read_raw_bars(spark, data_dir), f"{out}/bars", f"{out}/quarantine")
+    typed = spark.read.schema(bar_source.TYPED_SCHEMA).parquet(f"{out}/bars")
+    return typed.select(*bar_source.TYPED_BAR_COLUMNS)
+
+
+def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined rows (unreadable bar time) with their reason."""
+    return bar_source.quarantine_rows(tables.read_raw_bars(spark, data_dir))
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:

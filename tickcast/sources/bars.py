@@ -11,11 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickcast import schema
 
 BAR_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"
 
+TYPED_SCHEMA = T.StructType([
+    T.StructField("trade_date", T.DateType()),
+    T.StructField("utc_offset_minutes", T.IntegerType()),
+    *[f for f in schema.RAW_BARS.fields if f.name not in ("ticker", "bar_time")],
+    T.StructField("ticker", T.StringType()),
+])
+
 TYPED_BAR_COLUMNS = [
     "ticker", "trade_date", "utc_offset_minutes", "open", "high", "low", "close", "volume",
     "dividends", "stock_splits", "ingest_seq", "fetched_at",
