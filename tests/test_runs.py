@@ -79,3 +79,14 @@ def test_nightly_resumes_without_redoing(spark, small_dir):
     trained = first[first.status == "trained"]
     assert (trained.n_models == 6).all() and (first[first.status != "trained"].n_models == 0).all()
     shutil.rmtree(out)
+
+
+def test_stream_forecasts_equal_batch(spark, small_dir):
+    from tickcast.plans import serving, training
+    from tickcast.streaming import forecast_requests
+    out = tempfile.mkdtemp(prefix="stream-forecasts-")
+    streamed = forecast_requests.run(spark, small_dir, out)
+    batch = serving.serve(spark, small_dir, training.trained_store(spark, small_dir)).toPandas()
+    assert_same(streamed, batch, ["request_id"], rtol=1e-12, atol=1e-12)
+    again = forecast_requests.run(spark, small_dir, out)
+    assert again.count() == len(batch) == again.select("request_id").distinct().count()

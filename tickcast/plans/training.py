@@ -112,7 +112,7 @@ def store_dir(spark: SparkSession, data_dir: str) -> str:
 def trained_store(spark: SparkSession, data_dir: str) -> str:
     """The store of the supported tickers' models over the training range, trained if absent."""
     store = store_dir(spark, data_dir)
-    if not model_store.exists(store, "metrics"):
+    if not model_store.exists(spark, store, "metrics"):
         train(spark, inputs.clean_bars(spark, data_dir), store, supported_tickers(spark, data_dir))
     return store
 

@@ -8,12 +8,11 @@ replaces exactly its own partitions and leaves every other ticker's alone.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickcast import schema
+from tickcast.sources import paths
 
 TABLES = ("scaler", "pca", "models", "metrics")
 
@@ -29,11 +28,9 @@ def save(df: DataFrame, store: str, name: str) -> None:
      .partitionBy("ticker").parquet(table_path(store, name)))
 
 
-def exists(store: str, name: str) -> bool:
-    path = table_path(store, name)
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return "://" in path or os.path.isdir(path)
+def exists(spark: SparkSession, store: str, name: str) -> bool:
+    """Whether the table was written completely."""
+    return paths.is_complete(spark, table_path(store, name))
 
 
 def load(spark: SparkSession, store: str, name: str) -> DataFrame:

@@ -10,8 +10,6 @@ table. The stream's checkpoint records which batches are done.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from tickcast import schema
 from tickcast.operators import clean as clean_ops
 from tickcast.operators import quality
 from tickcast.sources import bars as bar_source
-from tickcast.sources import model_store
+from tickcast.sources import model_store, paths
 
 
 def bar_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -44,7 +42,7 @@ def run(spark: SparkSession, data_dir: str, state: str) -> DataFrame:
              .option("checkpointLocation", f"{state}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if not os.path.isdir(f"{state}/quality"):
+    if not paths.children(spark, f"{state}/quality"):
         return spark.createDataFrame([], "ticker string, n_bars bigint, n_duplicates bigint, "
                                      "n_missing bigint, n_invalid_prices bigint, n_invalid_volume bigint, "
                                      "n_invalid_hl bigint, is_valid boolean")
