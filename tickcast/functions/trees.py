@@ -192,17 +192,29 @@ def grow_leafwise(x, g, h, edges, max_leaves, max_depth, min_child_rows, min_chi
             "left": np.array(left), "right": np.array(right), "value": np.array(value)}
 
 
-def predict_tree(tree, x):
-    node = np.zeros(x.shape[0], dtype=np.int64)
-    feat = tree["feature"]
+def column_major(x):
+    """Features laid out column by column, for ``predict_tree``'s flat gathers."""
+    return np.ascontiguousarray(x.T).ravel()
+
+
+def predict_tree(tree, x, cols=None):
+    """Leaf value of every row: all rows step one level at a time until all sit in leaves.
+
+    ``cols`` (``column_major(x)``) may be passed to share the layout across trees.
+    """
+    n = x.shape[0]
+    if cols is None:
+        cols = column_major(x)
+    feat, thr, left, right = tree["feature"], tree["threshold"], tree["left"], tree["right"]
+    safe = np.maximum(feat, 0)
+    base = np.arange(n)
+    node = np.zeros(n, dtype=np.int64)
     while True:
-        f = feat[node]
-        inner = f >= 0
+        inner = feat[node] >= 0
         if not inner.any():
             break
-        idx = np.nonzero(inner)[0]
-        go_left = x[idx, f[idx]] <= tree["threshold"][node[idx]]
-        node[idx] = np.where(go_left, tree["left"][node[idx]], tree["right"][node[idx]])
+        go_left = cols[safe[node] * n + base] <= thr[node]
+        node = np.where(inner, np.where(go_left, left[node], right[node]), node)
     return tree["value"][node]
 
 

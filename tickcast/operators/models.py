@@ -267,8 +267,9 @@ def _score_group(id_cols, vector, queries: pd.DataFrame, models: pd.DataFrame, o
                 continue
             fitted = trees.trees_from_rows(nodes)
             total = np.zeros(x.shape[0])
+            cols = trees.column_major(x)
             for t in fitted:
-                total += trees.predict_tree(t, x)
+                total += trees.predict_tree(t, x, cols)
             if name == "RandomForest":
                 pred = total / len(fitted)
             else:
