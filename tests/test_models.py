@@ -4,9 +4,7 @@ kernel models against properties (they learn a known function, forests stay in r
 import os
 
 import numpy as np
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tickcast import schema
 from tickcast.functions import kernels, trees

@@ -6,10 +6,9 @@ import shutil
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tickcast.plans import bar_jobs_sql as sql
-from tickcast.plans import inputs, nightly, quality_run, stream_jobs
+from tickcast.plans import inputs, nightly, quality_run
 from tickcast.sources import merge
 from tickcast.streaming import bar_quality
 from tests.helpers import assert_same, duck

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from tickcast.plans import bar_jobs, serving, training
+from tickcast.plans import bar_jobs, serving
 from tickcast.plans import bar_jobs_sql as sql
 from tests.helpers import assert_same, duck
 

@@ -17,7 +17,7 @@ from tickcast.operators.indicators import add_indicators
 from tickcast.plans import inputs
 from tickcast.session import job_dir
 from tickcast.sources import bars as bar_source
-from tickcast.sources import tables
+from tickcast.sources import merge, tables
 
 INDICATOR_COLUMNS = {
     "returns": ["close", "returns"],
@@ -52,6 +52,13 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_source.quarantine_rows(tables.read_raw_bars(spark, data_dir))
 
 
+def merge_bar_deliveries(spark: SparkSession, data_dir: str, boundaries: list[int] | None = None) -> DataFrame:
+    """The bars table after applying all deliveries in ingest order, batch by batch."""
+    rows = inputs.deliveries(spark, data_dir)
+    edges = boundaries or merge.default_boundaries(rows)
+    return merge.merge_batches(spark, rows, job_dir(spark, data_dir, "merged_bars", "bars"), edges)
+
+
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.clean_bars(spark, data_dir).select(*clean_ops.CLEAN_COLUMNS)
 
