@@ -76,14 +76,16 @@ def _frame(rows: dict, n: int, **const) -> pd.DataFrame:
     return df[MODEL_COLUMNS]
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition by ``keys`` into the session's shuffle partition count.
+def spread(df: DataFrame, *keys: str, groups: int = 0) -> DataFrame:
+    """Hash-partition by ``keys`` into at least the session's shuffle partition count.
 
     Grouped Python stages are CPU-bound while their input is small in bytes;
     an explicit partition count keeps adaptive execution from coalescing them
-    into a handful of tasks, and the grouping reuses this partitioning.
+    into a handful of tasks, and the grouping reuses this partitioning. With
+    ``groups`` known, twice that many partitions keep hash collisions from
+    stacking several heavy groups into one task.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2 * groups)
     return df.repartition(n, *keys)
 
 
@@ -343,6 +345,8 @@ def score(queries: DataFrame, model_rows: DataFrame, id_cols=("qid",), vector: s
     id_cols = list(id_cols)
     per_ticker = queries.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n")).select(
         "ticker", (F.floor((F.col("_n") - 1) / rows_per_bucket) + 1).cast("int").alias("_buckets"))
+    per_ticker = per_ticker.checkpoint(eager=True)
+    groups = int(per_ticker.agg(F.sum("_buckets")).first()[0] or 0)
     q = (queries.join(per_ticker, "ticker")
          .withColumn("bucket", F.pmod(F.xxhash64(*id_cols), F.col("_buckets")).cast("int"))
          .select("ticker", "bucket", *[c for c in id_cols if c != "ticker"], vector))
@@ -355,6 +359,6 @@ def score(queries: DataFrame, model_rows: DataFrame, id_cols=("qid",), vector: s
     def run(qp: pd.DataFrame, mp: pd.DataFrame) -> pd.DataFrame:
         return _score_group(id_cols, vector, qp, mp, out_schema)
 
-    return (spread(q, "ticker", "bucket").groupBy("ticker", "bucket")
-            .cogroup(spread(m, "ticker", "bucket").groupBy("ticker", "bucket"))
+    return (spread(q, "ticker", "bucket", groups=groups).groupBy("ticker", "bucket")
+            .cogroup(spread(m, "ticker", "bucket", groups=groups).groupBy("ticker", "bucket"))
             .applyInPandas(run, out_schema))
