@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickcast.llm.language_id import predict_language, train, training_texts
+from tickcast.llm.mixing import mix_sources
+from tickcast.llm.near_duplicates import near_duplicate_groups
+from tickcast.llm.quality_rules import judge_quality, train_forest
 from tickcast.llm.repeated_windows import remove_repeated_windows
 
 
@@ -14,3 +19,29 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document that repeat 13-word sequences of earlier documents, and a digest of the rest."""
     return remove_repeated_windows(_table(spark, data_dir, "documents")).drop("kept_text")
+
+
+def language_by_code_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document; a fifth of the documents, by id, is held out of training."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    trees = train(training_texts(documents.where(~held_out)))
+    return (documents.select("doc_id", held_out.alias("held_out"), predict_language(trees, "text").alias("found"))
+            .select("doc_id", "held_out", "found.*"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90% of their three-word shingles."""
+    return near_duplicate_groups(_table(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, weighted 5, 2, 1 in turn."""
+    return mix_sources(_table(spark, data_dir, "documents")).drop("source", "finish")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality statistics of each document and whether it is kept."""
+    documents = _table(spark, data_dir, "documents")
+    forest = train_forest(documents, _table(spark, data_dir, "labels"))
+    return documents.select("doc_id", judge_quality(forest, "text").alias("found")).select("doc_id", "found.*")
