@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickcast.llm.contamination import contained_items
 from tickcast.llm.language_id import predict_language, train, training_texts
 from tickcast.llm.mixing import mix_sources
 from tickcast.llm.near_duplicates import near_duplicate_groups
 from tickcast.llm.quality_rules import judge_quality, train_forest
 from tickcast.llm.repeated_windows import remove_repeated_windows
+from tickcast.llm.token_files import read_token_files, write_token_files
+from tickcast.session import checkpoint_root
+
+#: The end-of-document id that the token files use.
+END_ID = 2
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,3 +54,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _table(spark, data_dir, "documents")
     forest = train_forest(documents, _table(spark, data_dir, "labels"))
     return documents.select("doc_id", judge_quality(forest, "text").alias("found")).select("doc_id", "found.*")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark item that a document holds, with its retrieval score and the overlap of both halves."""
+    found = contained_items(_table(spark, data_dir, "benchmark"), "text")
+    return _table(spark, data_dir, "documents").select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")
+
+
+def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the token files of all documents and returns each document's place and checksum as read from them."""
+    path = f"{checkpoint_root(spark)}/token-files-{uuid.uuid4().hex}"
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_token_files(_table(spark, data_dir, "documents"), path, tokenizer, END_ID)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
