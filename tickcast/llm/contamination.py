@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickcast.llm.text_arrays import LOWERED_VALUES, find_words, run_hashes, text_blocks, word_hashes
 
 MATCH_TYPE = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
-BLOCK_ITEMS = 16
+BLOCK_ITEMS = 4
 LOOKUP_BITS = 20
 #: Items of one index; more items are searched with several indexes in turn.
 MAX_ITEMS = 50_000
