@@ -12,7 +12,10 @@ from tickcast.llm.contamination import contained_items
 from tickcast.llm.language_id import predict_language, train, training_texts
 from tickcast.llm.mixing import mix_sources
 from tickcast.llm.near_duplicates import near_duplicate_groups
+from tickcast.llm.page_text import extract_main_text
+from tickcast.llm.personal_data import personal_spans, sample_texts, train_on_patterns
 from tickcast.llm.quality_rules import judge_quality, train_forest
+from tickcast.llm.repeated_bytes import remove_repeated_bytes
 from tickcast.llm.repeated_windows import remove_repeated_windows
 from tickcast.llm.token_files import read_token_files, write_token_files
 from tickcast.session import checkpoint_root
@@ -68,3 +71,24 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_token_files(_table(spark, data_dir, "documents"), path, tokenizer, END_ID)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of each web page."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", extract_main_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of addresses, card and phone numbers in each document."""
+    documents = _table(spark, data_dir, "documents")
+    tagger = train_on_patterns(sample_texts(documents))
+    count = lambda kind: F.size(F.filter("found.base", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return (documents.select("doc_id", personal_spans(tagger, "text").alias("found"))
+            .select("doc_id", *map(count, ["email", "ip", "card", "phone"]), F.sha2(F.col("found.base_list").cast("binary"), 256).alias("base_sha256"),
+                    F.col("found.all_list").alias("spans")))
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document that repeat 50-byte strings of earlier documents, and a digest of the rest."""
+    return remove_repeated_bytes(_table(spark, data_dir, "documents")).drop("kept")

@@ -77,8 +77,9 @@ def mixed_copies(documents: DataFrame, mix: DataFrame, id_column: str = "doc_id"
 
     A document that the cut divides is left whole if over half of it comes before the cut, else left out.
     """
-    chosen = (mix.where("size > 0").select(F.col("doc_id").alias("chosen"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"),
-                                           F.col("source_size") / F.col("target") * 1.0, "finish").toDF("chosen", "copies", "lap", "finish")
+    copies = F.round(F.col("taken") / F.col("size")).cast("int")
+    lap = F.coalesce(F.try_divide(F.col("source_size").cast("double"), "target"), F.lit(0.0))
+    chosen = (mix.where("size > 0").select(F.col("doc_id").alias("chosen"), copies.alias("copies"), lap.alias("lap"), "finish")
               .where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
               .select("chosen", (F.col("finish") + F.col("copy") * F.col("lap")).alias("at")))
     return (documents.join(chosen, documents[id_column] == F.col("chosen")).orderBy("at", "chosen")
