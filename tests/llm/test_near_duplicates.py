@@ -44,7 +44,7 @@ def test_equals_brute_force(spark, size, percent):
                 changed[rng.randrange(80)] = f"x{rng.randrange(999)}"
             rows.append((base * 50 + rng.randrange(3) * 7 + copy * 100_000 - 50, " ".join(changed)))
     rows = list(dict(rows).items())
-    frame = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, component int")
+    frame = spark.createDataFrame([(i, t, 1) for i, t in [*rows, (None, "one two")]], "doc_id long, text string, component int")
     assert found(near_duplicate_groups(frame, size, percent)) == brute_force(rows, size, percent)
 
 

@@ -33,7 +33,7 @@ def test_equals_brute_force(spark, width, gram):
     b = " ".join(str(i * i) for i in range(90))
     rows = [(5, a), (3, b), (9, b[40:] + a[:90]), (10, None), (11, ""), (12, "x" * 49), (13, "x" * 50), (14, "x" * 200), (2, "x" * 120),
             (20, a), (21, a), (22, a), (23, a[20:90]), (-4, b[100:160]), (30, b[100:155] + "!" + b[155:230] + b[100:151]), (31, "é" * 60)]
-    frame = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, covered string")
+    frame = spark.createDataFrame([(i, t, "x") for i, t in [*rows, (None, a)]], "doc_id long, text string, covered string")
     for parts in (1, 5):
         assert found(remove_repeated_bytes(frame.repartition(parts), width, gram)) == brute_force(rows, width)
 

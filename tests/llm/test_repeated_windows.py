@@ -35,7 +35,7 @@ def test_equals_brute_force(spark, width):
     b = " ".join(f"v{i}" for i in range(40))
     rows = [(5, a), (3, "x y  z\t" + b), (9, b.replace(" ", "\n ") + " " + a), (10, None), (11, ""), (12, "  \n"),
             (1, "so " * 50), (2, "so " * 14 + "é ü so"), (20, a), (21, a[:40]), (-4, " ".join(f"v{i}" for i in range(10, 30)))]
-    frame = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], "doc_id long, text string, covered string, first int")
+    frame = spark.createDataFrame([(i, t, "x", 1) for i, t in [*rows, (None, a)]], "doc_id long, text string, covered string, first int")
     assert found(remove_repeated_windows(frame.repartition(3), width)) == brute_force(rows, width)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.llm.components import connected_components
+from tickcast.llm.string_exchange import identified
 from tickcast.llm.text_arrays import (BYTE_VALUES, LOWERED_VALUES, Texts, find_words, mix, run_hashes, text_blocks,
                                       word_hashes)
 
@@ -121,9 +122,9 @@ def near_duplicate_groups(documents: DataFrame, size: int = 3, percent: int = 90
     A shingle is `size` consecutive words, A-Z lower-cased; a shorter text is one shingle, a text without words
     has none and links with nothing. Returns doc_id, n_shingles and component_id, the smallest id that links
     reach from the document (its own if it has no partner). Nulls count as empty texts, an empty table gives an
-    empty result. Ids must be distinct; other columns are ignored.
+    empty result. Ids must be distinct, rows without one are left out, other columns are ignored.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    texts = identified(documents, id_column, text_column)
     sketches = sketch(texts, size, percent / 100, "doc_id", "text").checkpoint()
     same = ["n_shingles", "digest_a", "digest_b"]
     sets = sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("leader"))

@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 
 from tickcast.llm.repeated_windows import joined, minimiser_runs
 from tickcast.llm.string_exchange import (COVERED_SCHEMA, PACKET_SCHEMA, Packets, bucket_count, covered_marks,
-                                          covered_ranges, unpack_strings)
+                                          covered_ranges, had_before, identified, unpack_strings)
 from tickcast.llm.suffix_order import suffix_order
 from tickcast.llm.text_arrays import Texts, prefix_hashes, span_hashes, text_blocks
 
 KEPT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 GRAM_SCHEMA = "bucket int, packet binary"
 SHARED_SCHEMA = "doc_id long, grams binary"
+#: Grams that a task gathers before it sends them, and how many string buckets one bucket of grams stands for.
 GRAM_SET = 4_000_000
+GRAM_BUCKET_SHARE = 16
 
 
 def _runs(texts: Texts, width: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -110,11 +112,11 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 50, gram: int = 16,
 
     Returns one row per document: doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256 and the
     kept bytes. Strings are judged on the input and never cross documents. A null text counts as empty, a text
-    shorter than `width` loses nothing, an empty table gives an empty result. Ids must be distinct; other columns
-    are ignored.
+    shorter than `width` loses nothing, an empty table gives an empty result. Ids must be distinct, rows without
+    one are left out, other columns are ignored.
     """
     buckets = bucket_count(documents, text_column)
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    texts = identified(documents, id_column, text_column)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packets = Packets()
@@ -138,7 +140,13 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 50, gram: int = 16,
         doc_id, position, offsets, data = unpack_strings(table)
         if not len(doc_id):
             return covered_ranges(table, *[np.zeros(0, np.int64)] * 3)
+        # What the packets of several tasks have in common is settled first, so that each string is sorted once.
         sizes = np.diff(offsets)
+        done = had_before(data, offsets[:-1], sizes, span_hashes(prefix_hashes(data), offsets[:-1], offsets[1:]), doc_id)
+        settled = doc_id[done], position[done], position[done] + sizes[done]
+        left = np.ones(len(sizes), bool)
+        left[done] = False
+        data, doc_id, position, sizes = data[np.repeat(left, sizes)], doc_id[left], position[left], sizes[left]
         string = np.repeat(np.arange(len(sizes)), sizes + 1)
         ends = np.cumsum(sizes + 1) - 1
         text = np.ones(len(string), np.int16)  # a 1 ends each string
@@ -151,7 +159,8 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 50, gram: int = 16,
         first, last = joined(found := np.flatnonzero(repeated), string[found])
         own = string[first]
         shift = position[own] - (ends[own] - sizes[own])
-        return covered_ranges(table, doc_id[own], first + shift, last + width + shift)
+        found = doc_id[own], first + shift, last + width + shift
+        return covered_ranges(table, *map(np.concatenate, zip(found, settled)))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,7 +178,7 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 50, gram: int = 16,
                     pa.array([hashlib.sha256(x).hexdigest() for x in kept]), pa.array(kept, pa.binary())],
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    shared = _shared_grams(texts, width, gram, buckets).groupBy("doc_id").agg(F.collect_list("grams").alias("grams"))
+    shared = _shared_grams(texts, width, gram, max(6, buckets // GRAM_BUCKET_SHARE)).groupBy("doc_id").agg(F.collect_list("grams").alias("grams"))
     placed = texts.repartition("doc_id")  # read twice, shuffled once
     covered = (placed.join(shared, "doc_id").select("doc_id", "text", "grams").mapInArrow(pack, PACKET_SCHEMA)
                .groupBy("bucket").applyInArrow(sort_suffixes, COVERED_SCHEMA)

@@ -14,10 +14,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tickcast.llm.string_exchange import (COVERED_SCHEMA, PACKET_SCHEMA, Packets, bucket_count, covered_marks,
-                                          covered_ranges, same_spans, unpack_strings, with_covered)
+                                          covered_ranges, identified, same_spans, unpack_strings, with_covered)
 from tickcast.llm.text_arrays import (IS_SPACE, Texts, Words, find_words, run_hashes, sliding_min, span_hashes,
                                       prefix_hashes, text_blocks)
 
@@ -64,8 +63,8 @@ def remove_repeated_windows(documents: DataFrame, width: int = 13, gram: int = 3
 
     Returns one row per document: doc_id, n_words, n_removed, kept_sha256 (of the kept words joined by one
     space) and kept_text. Windows are judged on the input. A null or empty text has no words; a text with
-    fewer than `width` words loses none; an empty table gives an empty result. Ids must be distinct, other
-    columns are ignored.
+    fewer than `width` words loses none; an empty table gives an empty result. Ids must be distinct, rows
+    without one are left out, other columns are ignored.
     """
     buckets = bucket_count(documents, text_column)
 
@@ -127,7 +126,7 @@ def remove_repeated_windows(documents: DataFrame, width: int = 13, gram: int = 3
                     pa.array(kept, pa.binary()).cast(pa.string())],
                     names=["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
-    texts = documents.select(F.col(id_column).cast("long"), F.col(text_column))
+    texts = identified(documents, id_column, text_column)
     covered = (texts.mapInArrow(pack, PACKET_SCHEMA).groupBy("bucket").applyInArrow(sort_windows, COVERED_SCHEMA))
     return with_covered(documents, covered, id_column, text_column).mapInArrow(keep, KEPT_SCHEMA)
 

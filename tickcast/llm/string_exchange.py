@@ -32,6 +32,11 @@ def bucket_count(documents: DataFrame, text_column: str) -> int:
     return max(8, -(-total // TEXT_BYTES_PER_BUCKET))
 
 
+def identified(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """doc_id and text of the rows that have an id."""
+    return documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).where("doc_id is not null")
+
+
 def _encode(columns: list[np.ndarray]) -> bytes:
     head = np.array([len(c.view(np.uint8)) for c in columns], np.int64)
     return zstandard.ZstdCompressor(level=3).compress(b"".join([head.tobytes(), *(c.tobytes() for c in columns)]))
@@ -62,6 +67,19 @@ def same_spans(data: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.ndarra
     return same
 
 
+def had_before(data: np.ndarray, start: np.ndarray, length: np.ndarray, hashes: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    """Numbers of the strings that a smaller document among these has too, compared byte by byte.
+
+    Of different strings with one hash only those equal to the smallest document's are found.
+    """
+    order = np.lexsort((doc_id, hashes))
+    new = np.concatenate(([True], hashes[order][1:] != hashes[order][:-1]))
+    owner = np.empty(len(order), np.int64)
+    owner[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    later = np.flatnonzero((doc_id > doc_id[owner]) & (length == length[owner]))
+    return later[same_spans(data, start[later], start[owner[later]], length[later])]
+
+
 class Packets:
     """Gathers strings (with document, position, extent and bucket) and yields packets of them.
 
@@ -87,15 +105,8 @@ class Packets:
         if not len(length):
             return
         start = np.cumsum(length) - length
-        order = np.lexsort((doc_id, hashes))
-        new = np.concatenate(([True], hashes[order][1:] != hashes[order][:-1]))
-        owner = np.empty(len(order), np.int64)
-        owner[order] = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
-        copy = np.flatnonzero(owner != np.arange(len(order)))
-        copy = copy[length[copy] == length[owner[copy]]]
-        copy = copy[same_spans(data, start[copy], start[owner[copy]], length[copy])]
-        covered = copy[doc_id[copy] > doc_id[owner[copy]]]
-        sent = np.ones(len(order), bool)
+        covered = had_before(data, start, length, hashes, doc_id)
+        sent = np.ones(len(length), bool)
         sent[covered] = False
         sent = np.flatnonzero(sent)
         sent = sent[np.argsort(bucket[sent], kind="stable")]
@@ -132,8 +143,7 @@ def covered_ranges(table: pa.Table, doc_id: np.ndarray, first: np.ndarray, last:
 def with_covered(documents: DataFrame, covered: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """id, text and `covered`, the list of each text's covered ranges (null if none)."""
     by_document = covered.groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("covered"))
-    return documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")).join(
-        by_document, "doc_id", "left")
+    return identified(documents, id_column, text_column).join(by_document, "doc_id", "left")
 
 
 def covered_marks(column: pa.Array, at: int, to: int, base: np.ndarray, size: int) -> np.ndarray:

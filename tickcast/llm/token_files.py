@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tickcast.llm.string_exchange import identified
+
 SHARD_TEXT_BYTES = 16_000_000
 #: Words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 1_500_000
@@ -107,9 +109,10 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
                       text_column: str = "text") -> None:
     """Writes every document's ids and end_id, in ascending id order over the shards, to a new folder.
 
-    A null text has only the end id. Rows with one id stand together, in any order.
+    A null text has only the end id. Rows with one id stand together, in any order;
+    rows without one are left out.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    texts = identified(documents, id_column, text_column)
     token_of_rank = rank_tokens(texts.select("text"), tokenizer_path, end_id)
     rank_of_token = np.argsort(token_of_rank).astype("<u4")
     shards = max(1, -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_TEXT_BYTES))
