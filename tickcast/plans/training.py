@@ -112,8 +112,18 @@ def store_dir(spark: SparkSession, data_dir: str) -> str:
 def trained_store(spark: SparkSession, data_dir: str) -> str:
     """The store of the supported tickers' models over the training range, trained if absent."""
     store = store_dir(spark, data_dir)
-    if not model_store.exists(spark, store, "metrics"):
+    if not model_store.is_trained(spark, store):
         train(spark, inputs.clean_bars(spark, data_dir), store, supported_tickers(spark, data_dir))
+        model_store.mark_trained(spark, store)
+    return store
+
+
+def evaluated_store(spark: SparkSession, data_dir: str) -> str:
+    """The store of every usable series' models, supported or not, trained if absent."""
+    store = job_dir(spark, data_dir, "evaluated_models")
+    if not model_store.is_trained(spark, store):
+        train(spark, inputs.clean_bars(spark, data_dir), store)
+        model_store.mark_trained(spark, store)
     return store
 
 
@@ -161,7 +171,7 @@ def ridge_regress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_store.load(spark, trained_store(spark, data_dir), "predictions")
+    return model_store.load(spark, evaluated_store(spark, data_dir), "predictions")
 
 
 def _model_predictions(name: str):

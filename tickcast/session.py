@@ -9,11 +9,16 @@ written tables survive the loss of any executor.
 from __future__ import annotations
 
 import hashlib
-import os
+import pathlib
+import shutil
+import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings a job relies on; applied to sessions built by ``build_session``.
+from tickcast.schema import TABLE_SCHEMAS
+from tickcast.sources import paths
+
+# Settings of the sessions that ``build_session`` makes.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -39,26 +44,37 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     spark = builder.getOrCreate()
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, whose Python workers import it."""
+    package = pathlib.Path(__file__).resolve().parent
+    archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='tickcast-package-')}/{package.name}", "zip",
+                                  package.parent, package.name)
+    spark.sparkContext.addPyFile(archive)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; raises when unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """A folder for one job's outputs over one input folder, below the shared root."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+def stream_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A folder that keeps a stream's state over one input folder while the input grows."""
+    digest = hashlib.sha1(paths.qualified(spark, data_dir).encode()).hexdigest()[:12]
     return "/".join([checkpoint_root(spark), "tickcast", digest, *parts])
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Settings that change results if left at other values (time zone, overwrite mode)."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A folder for one job's outputs over the present state of the input tables.
+
+    The name covers the tables' files with their sizes and times. A stopped job therefore resumes in its own
+    folder, while a run over changed tables starts afresh and keeps nothing of what no longer holds.
+    """
+    state = "".join(f"{name}:{paths.state(spark, f'{data_dir}/{name}.parquet')}" for name in sorted(TABLE_SCHEMAS))
+    return stream_dir(spark, data_dir, "state-" + hashlib.sha1(state.encode()).hexdigest()[:12], *parts)

@@ -28,9 +28,16 @@ def save(df: DataFrame, store: str, name: str) -> None:
      .partitionBy("ticker").parquet(table_path(store, name)))
 
 
-def exists(spark: SparkSession, store: str, name: str) -> bool:
-    """Whether the table was written completely."""
-    return paths.is_complete(spark, table_path(store, name))
+def mark_trained(spark: SparkSession, store: str) -> None:
+    """Records that every table of the store is written; a stop before this leaves the store untrained.
+
+    Writes that replace single partitions leave no marker of their own.
+    """
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(table_path(store, "trained"))
+
+
+def is_trained(spark: SparkSession, store: str) -> bool:
+    return paths.is_complete(spark, table_path(store, "trained"))
 
 
 def load(spark: SparkSession, store: str, name: str) -> DataFrame:

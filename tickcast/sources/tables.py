@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickcast import schema
+from tickcast.sources import paths
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,6 +13,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema.TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    """The same table as a stream of its files, be it a folder of part files or single files beside others."""
+    stream = spark.readStream.schema(schema.TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    folder = f"{data_dir}/{name}.parquet"
+    if paths.is_folder(spark, folder):
+        return stream.parquet(folder)
+    return stream.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
+
+
 def read_raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_bars")
 

@@ -13,16 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickcast import schema
 from tickcast.operators import clean as clean_ops
 from tickcast.operators import quality
 from tickcast.sources import bars as bar_source
-from tickcast.sources import model_store, paths
+from tickcast.sources import model_store, paths, tables
 
 
 def bar_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schema.RAW_BARS).option("pathGlobFilter", "daily_bars*.parquet")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(data_dir))
+    return tables.stream_table(spark, data_dir, "daily_bars", files_per_batch)
 
 
 def update_quality(spark: SparkSession, batch: DataFrame, batch_id: int, state: str) -> None:
