@@ -51,3 +51,9 @@ def state(spark: SparkSession, path: str) -> str:
         status = files.next()
         found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
     return "\n".join(sorted(found))
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the calling function has just written and no longer needs."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
