@@ -33,7 +33,8 @@ def found(spark, frame, path):
 
 def test_odd_texts(spark, tmp_path):
     texts = [None, "", "  \n", "It's ... 12.5, été. İI ẞ ABC., a,.", "x y　z\x1cq \u0085 ​", "<|endoftext|> a<|startoftext|>",
-             "don't we'll I'm 'tis, THE. ΣΣ Ω", "a" * 500 + "." * 70, "e ́ ̈x", "\U0001f600️ ok, \U0001f600."]
+             "don't we'll I'm 'tis, THE. ΣΣ Ω", "a" * 500 + "." * 70, "e ́ ̈x", "\U0001f600️ ok, \U0001f600.",
+             "THE!! of%%% a.### École, ÑANDÚ*** x<|endoftext|>.. (a) b_c_ d'' e's. 5%, İX. ẞA, ŉ ǅ."]
     rows = [(i * 5 - 9, t) for i, t in enumerate(texts)]
     frame = spark.createDataFrame([(*r, 3) for r in rows], "doc_id long, text string, shard int")
     assert found(spark, frame.repartition(4), str(tmp_path / "t")) == expected(rows)

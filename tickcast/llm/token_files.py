@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickcast.llm.string_exchange import identified
+from tickcast.sources import paths
 
 SHARD_TEXT_BYTES = 16_000_000
 #: Words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 1_500_000
+MARKS = "!#$%&()*+,-./:;<=>?@[]^_`{|}~"
 FILE_SCHEMA = "shard int, doc_id long, start_in_shard long, n_tokens long, control binary, data binary"
 LENGTHS = np.array([[(byte >> (2 * k) & 3) + 1 for k in range(4)] for byte in range(256)], np.uint8)
 
@@ -50,70 +52,77 @@ def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
 class WordIds(dict):
     """The token ids of a UTF-8 word, as bytes. Words are coded on first use and remembered.
 
-    This needs a tokenizer whose tokens never span white space and do not depend on it. A final comma or full
-    stop after a letter is coded by itself, as such tokenizers do.
+    This needs a tokenizer whose tokens never span white space and do not depend on it, that lower-cases, and that
+    splits letters from marks. Marks at a word's end and capitals are then taken off before a word is looked up.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, kind: str) -> None:
         super().__init__()
+        self.kind = kind
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
         text = word.decode()
-        if text[-1] in ".," and text[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
-        elif word.isalpha() and not word.islower():  # A-Z and a-z only
-            ids = self[word.lower()]
+        stem = text.rstrip(MARKS)
+        if len(stem) < len(text) and stem[-1:].isalpha() and "<|" not in text:
+            ids = self[stem.encode()] + self[text[len(stem):].encode()]
+        elif text.isalpha() and max(text) < "\u0250" and "\u0130" not in text and text != text.lower():
+            ids = self[text.lower().encode()]
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
         if len(word) < 60:
             self[word] = ids
         return ids
 
 
 @lru_cache(maxsize=1)
-def word_ids(path: str) -> WordIds:
-    return WordIds(path)
+def word_ids(path: str, kind: str) -> WordIds:
+    return WordIds(path, kind)
 
 
-def _token_arrays(texts: pa.Array, tokenizer_path: str, end_id: int) -> Iterator[np.ndarray]:
-    known, end = word_ids(tokenizer_path), np.array([end_id], "<u4").tobytes()
-    for text in texts.cast(pa.binary()):
-        words = (text.as_py() or b"").split()  # on ASCII white space alone
-        yield np.frombuffer(b"".join([*map(known.__getitem__, words), end]), "<u4")
-
-
-def rank_tokens(texts: DataFrame, tokenizer_path: str, end_id: int) -> np.ndarray:
-    """Every token id of the vocabulary, most frequent in the (single text column of the) table first."""
-    size = max(Tokenizer.from_file(tokenizer_path).get_vocab_size(), end_id + 1)
-
+def rank_tokens(tokens: DataFrame, size: int) -> np.ndarray:
+    """Every token id below size, most frequent in the table of (doc_id, ids) first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            for ids in _token_arrays(batch.column(0), tokenizer_path, end_id):
-                total += np.bincount(ids, minlength=size) if len(ids) > size // 8 else 0
-                if len(ids) <= size // 8:
-                    np.add.at(total, ids, 1)
+            total += np.bincount(np.frombuffer(b"".join(batch.column(1).to_pylist()), _kind(size)), minlength=size)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["token", "times"])
 
     totals = np.zeros(size, np.int64)
-    for token, times in texts.mapInArrow(count, "token long, times long").groupBy("token").agg(F.sum("times")).collect():
+    for token, times in tokens.mapInArrow(count, "token long, times long").groupBy("token").agg(F.sum("times")).collect():
         totals[token] = times
     return np.argsort(-totals, kind="stable").astype("<u4")
 
 
+def _kind(size: int) -> str:
+    return "<u2" if size <= 1 << 16 else "<u4"
+
+
 def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_id: int, id_column: str = "doc_id",
                       text_column: str = "text") -> None:
-    """Writes every document's ids and end_id, in ascending id order over the shards, to a new folder.
+    """Writes every document's ids and end_id, in ascending id order over the shards, to a folder that must be new.
 
     A null text has only the end id. Rows with one id stand together, in any order;
     rows without one are left out.
     """
     texts = identified(documents, id_column, text_column)
-    token_of_rank = rank_tokens(texts.select("text"), tokenizer_path, end_id)
+    size = max(Tokenizer.from_file(tokenizer_path).get_vocab_size(), end_id + 1)
+
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, end = word_ids(tokenizer_path, _kind(size)), np.array([end_id], _kind(size)).tobytes()
+        for batch in batches:
+            # Words end at ASCII white space alone.
+            ids = [b"".join([*map(known.__getitem__, (text.as_py() or b"").split()), end]) for text in batch.column(1).cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+
+    # Texts are tokenized once; ranks need the counts of all of them.
+    spark = documents.sparkSession
+    texts.mapInArrow(tokenize, "doc_id long, ids binary").write.option("compression", "zstd").parquet(f"{path}/unranked")
+    tokens = spark.read.parquet(f"{path}/unranked")
+    token_of_rank = rank_tokens(tokens, size)
     rank_of_token = np.argsort(token_of_rank).astype("<u4")
     shards = max(1, -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_TEXT_BYTES))
     bounds = np.unique(texts.approxQuantile("doc_id", [i / shards for i in range(1, shards)], 0.1 / shards)) if shards > 1 else []
@@ -122,9 +131,10 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
         for batch in batches:
             ids = batch.column(0).to_numpy()
             sizes, control, data = [], [], []
-            for tokens in _token_arrays(batch.column(1), tokenizer_path, end_id):
-                lengths, values = encode_ranks(rank_of_token[tokens])
-                sizes.append(len(tokens))
+            for own in batch.column(1):
+                ranks = rank_of_token[np.frombuffer(own.as_py(), _kind(size))]
+                lengths, values = encode_ranks(ranks)
+                sizes.append(len(ranks))
                 control.append(lengths)
                 data.append(values)
             yield pa.RecordBatch.from_arrays(
@@ -142,9 +152,9 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
                 at += size
             yield batch.set_column(2, "start_in_shard", pa.array(starts, pa.int64()))
 
-    encoded = texts.mapInArrow(encode, FILE_SCHEMA).repartition("shard").sortWithinPartitions("shard", "doc_id")
+    encoded = tokens.mapInArrow(encode, FILE_SCHEMA).repartition("shard").sortWithinPartitions("shard", "doc_id")
     encoded.mapInArrow(place, FILE_SCHEMA).write.parquet(f"{path}/documents")
-    spark = documents.sparkSession
+    paths.remove_made(spark, f"{path}/unranked")
     spark.createDataFrame(list(enumerate(token_of_rank.tolist())), "rank long, token long").coalesce(1).write.parquet(f"{path}/ranks")
 
 
