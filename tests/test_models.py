@@ -116,8 +116,29 @@ def test_models_learn_a_known_function():
     rf = np.mean([trees.predict_tree(t, zt) for t in forest], axis=0)
     assert np.mean((rf - yt) ** 2) < baseline / 2
     assert rf.min() >= y.min() and rf.max() <= y.max()
-    beta, gamma, offset = kernels.fit_svr(z, y)
-    assert np.mean((kernels.predict_svr(z[beta != 0], beta[beta != 0], gamma, offset, zt) - yt) ** 2) < baseline / 2
+    beta, gamma, intercept = kernels.fit_svr(z, y)
+    assert np.mean((kernels.predict_svr(z[beta != 0], beta[beta != 0], gamma, intercept, zt) - yt) ** 2) < baseline / 2
+
+
+@pytest.mark.parametrize("c", [1.0, 100.0])
+def test_kernel_regression_is_optimal(c):
+    z, y, _, _ = learnable(seed=5)
+    z, y = np.vstack([z, z[:50]]), np.concatenate([y, y[:50] + 1.0])     # repeated rows with other labels
+    beta, gamma, intercept = kernels.fit_svr(z, y, c=c, epsilon=0.1)
+    error = y - kernels.predict_svr(z, beta, gamma, intercept, z)
+    assert abs(beta.sum()) < 1e-4 and np.abs(beta).max() <= c
+    free = (np.abs(beta) > 1e-4) & (np.abs(beta) < c - 1e-4)
+    np.testing.assert_allclose(error[free], 0.1 * np.sign(beta[free]), atol=1e-5)
+    assert (np.abs(error[beta == 0]) <= 0.1 + 1e-5).all()
+    at_limit = np.abs(beta) >= c - 1e-4
+    assert (error[at_limit] * np.sign(beta[at_limit]) >= 0.1 - 1e-5).all()
+
+
+def test_kernel_regression_of_few_and_equal_rows():
+    assert kernels.fit_svr(np.zeros((0, 3)), np.zeros(0))[0].size == 0
+    for rows in (1, 40):
+        beta, _, intercept = kernels.fit_svr(np.ones((rows, 3)), np.full(rows, 7.0))
+        assert not beta.any() and abs(intercept - 7.0) <= 0.1
 
 
 def test_forest_is_repeatable_and_batch_independent():

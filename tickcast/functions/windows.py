@@ -6,14 +6,9 @@ and nothing fills them, so every frame is a ``rowsBetween`` frame.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Weight left outside a truncated exponential average: (1 - a) ** frame_rows.
-EMA_TRUNCATION = 1e-17
-
 
 def series_window(keys, order: str = "trade_date") -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order)
@@ -31,28 +26,3 @@ def full_window(agg, col: str, w: WindowSpec, n: int) -> Column:
     """
     frame = trailing(w, n)
     return F.when(F.count(F.col(col)).over(frame) == n, agg(F.col(col)).over(frame))
-
-
-def ema_alpha(span: int) -> float:
-    return 2.0 / (span + 1.0)
-
-
-def ema_frame_rows(span: int) -> int:
-    """Rows after which the seed's remaining weight drops below ``EMA_TRUNCATION``."""
-    q = 1.0 - ema_alpha(span)
-    return int(math.ceil(math.log(EMA_TRUNCATION) / math.log(q))) + 1
-
-
-def ema(col: str, span: int, w: WindowSpec) -> Column:
-    """Recursive exponential average e_t = (1 - a) e_(t-1) + a x_t, seeded with the first value.
-
-    Spark has no scan aggregate, so the recursion is folded over a trailing
-    frame long enough that the dropped weight is below ``EMA_TRUNCATION``.
-    Inside the frame's first ``frame_rows`` rows the fold starts at the
-    series' first row and is the exact recursion. Null inputs are skipped.
-    """
-    a = ema_alpha(span)
-    values = F.collect_list(F.col(col)).over(trailing(w, ema_frame_rows(span)))
-    return F.aggregate(
-        values, F.lit(None).cast("double"),
-        lambda acc, x: F.when(acc.isNull(), x).otherwise(acc * (1.0 - a) + x * a))

@@ -1,27 +1,55 @@
-"""Technical indicators per series, all in one exchange and one sort.
+"""Technical indicators per series, all in one exchange.
 
-Every indicator is a window over ``partitionBy(keys).orderBy(trade_date)``;
-Catalyst evaluates them in two adjacent Window nodes (the signal line needs
-the MACD first) over a single shuffle by the series key.
+Trailing indicators are windows over ``partitionBy(keys).orderBy(trade_date)``.
+The exponential averages are recursions from a series' first bar, which no
+window expresses: each series is folded once, in the partition where the
+windows left it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickcast.functions import windows as wf
 
+AVERAGES = ("ema12", "ema26", "macd", "signal_line")
+
+
+def add_exponential_averages(bars: DataFrame, keys=("ticker",), fast: int = 12, slow: int = 26, signal: int = 9,
+                             stop_at_gap: bool = True) -> DataFrame:
+    """Add ema12, ema26, macd and signal_line: e_t = (1 - a) e_(t-1) + a x_t from the first close, a = 2 / (span + 1).
+
+    From a series' first missing close onwards all four are null, or with
+    ``stop_at_gap`` off the missing closes are skipped. One task holds one
+    series at a time.
+    """
+    def fold(series: pa.Table) -> pa.Table:
+        series = series.sort_by("trade_date")
+        close = series.column("close").to_pandas()
+        fast_average, slow_average = (close.ewm(span=n, adjust=False, ignore_na=True).mean() for n in (fast, slow))
+        macd = fast_average - slow_average
+        signal_line = macd.ewm(span=signal, adjust=False, ignore_na=True).mean()
+        gap = close.isna().cummax() & stop_at_gap
+        for name, values in zip(AVERAGES, (fast_average, slow_average, macd, signal_line)):
+            series = series.append_column(name, pa.array(values.mask(gap), pa.float64(), from_pandas=True))
+        return series
+
+    schema = T.StructType(bars.schema.fields + [T.StructField(name, T.DoubleType()) for name in AVERAGES])
+    return bars.groupBy(*keys).applyInArrow(fold, schema)
+
 
 def add_indicators(bars: DataFrame, keys=("ticker",), periods: dict | None = None,
-                   restart_ema_on_null: bool = True) -> DataFrame:
+                   stop_at_gap: bool = True, averages: bool = True) -> DataFrame:
     """Add returns, moving averages, RSI, MACD, Bollinger bands, volume averages,
     volatility and the next-close target to each series.
 
     ``periods`` overrides the defaults (ma 5/20/50, rsi 14, ema 12/26, signal 9,
-    band 20 bars, volume 5/20). With ``restart_ema_on_null`` the exponential
-    averages are null from a series' first null close onwards, as a recursion
-    over a gap would be; without it they skip the null.
+    band 20 bars, volume 5/20). ``stop_at_gap`` is that of
+    ``add_exponential_averages``; without ``averages`` those columns are left
+    out and all work stays in windows.
     """
     p = {"ma_short": 5, "ma_mid": 20, "ma_long": 50, "rsi": 14, "ema_fast": 12,
          "ema_slow": 26, "signal": 9, "band": 20, "vol_short": 5, "vol_long": 20}
@@ -40,34 +68,19 @@ def add_indicators(bars: DataFrame, keys=("ticker",), periods: dict | None = Non
         wf.full_window(F.avg, "close", w, p["ma_long"]).alias("ma50"),
         F.greatest(change, F.lit(0.0)).alias("_gain"),
         F.greatest(-change, F.lit(0.0)).alias("_loss"),
-        wf.ema("close", p["ema_fast"], w).alias("_ema_fast"),
-        wf.ema("close", p["ema_slow"], w).alias("_ema_slow"),
         wf.full_window(F.stddev_samp, "close", w, p["band"]).alias("bb_std"),
         wf.full_window(F.avg, "volume", w, p["vol_short"]).cast("double").alias("volume_ma5"),
         wf.full_window(F.avg, "volume", w, p["vol_long"]).cast("double").alias("volume_ma20"),
         F.lead("close").over(w).alias("target"),
-        F.max(close.isNull().cast("int")).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_seen_null"),
     )
-    live = F.col("_seen_null") == 0 if restart_ema_on_null else F.lit(True)
     g = wf.full_window(F.avg, "_gain", w, p["rsi"])
     lo = wf.full_window(F.avg, "_loss", w, p["rsi"])
-    step2 = step1.select(
-        "*",
-        F.try_divide(g * 100.0, g + lo).alias("rsi"),
-        F.when(live, F.col("_ema_fast") - F.col("_ema_slow")).alias("macd"),
-    )
-    out = step2.select(
-        "*",
-        F.when(live, wf.ema("macd", p["signal"], w)).alias("signal_line"),
-    )
-    return (out.withColumns({
+    out = step1.withColumn("rsi", F.try_divide(g * 100.0, g + lo)).withColumns({
         "bb_middle": F.col("ma20"),
         "bb_upper": F.col("ma20") + F.col("bb_std") * 2.0,
         "bb_lower": F.col("ma20") - F.col("bb_std") * 2.0,
         "volatility": F.try_divide(F.col("bb_std"), F.col("ma20")),
-        "ema12": F.when(live, F.col("_ema_fast")),
-        "ema26": F.when(live, F.col("_ema_slow")),
-        "gain": F.col("_gain"),
-        "loss": F.col("_loss"),
-    }).drop("_gain", "_loss", "_ema_fast", "_ema_slow", "_seen_null"))
+    }).withColumnsRenamed({"_gain": "gain", "_loss": "loss"})
+    if not averages:
+        return out
+    return add_exponential_averages(out, keys, p["ema_fast"], p["ema_slow"], p["signal"], stop_at_gap)

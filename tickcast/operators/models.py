@@ -9,7 +9,7 @@ model set is one partition of one table:
 * XGBoost, LightGBM, RandomForest: ``node`` rows per tree plus one ``meta`` row
   (``value`` the starting score).
 * SVR: ``point`` rows (support vectors with ``value`` as coefficient) plus one
-  ``meta`` row (``value`` the label offset, ``threshold`` the kernel gamma).
+  ``meta`` row (``value`` the intercept, ``threshold`` the kernel gamma).
 
 Trees and the kernel machine are fitted in NumPy inside tasks that Spark
 groups by ticker (forests also by tree batch); scoring joins query rows to
@@ -164,11 +164,11 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = trees.tree_rows(fitted)
         parts.append(_frame(rows, len(rows["tree"]), ticker=ticker, model=name, kind="node"))
         parts.append(_frame({"value": [base]}, 1, ticker=ticker, model=name, kind="meta"))
-    beta, gamma, offset = kernels.fit_svr(z, y)
+    beta, gamma, intercept = kernels.fit_svr(z, y)
     sv = np.nonzero(beta)[0]
     parts.append(_frame({"value": beta[sv].tolist(), "vec": [z[i].tolist() for i in sv]}, sv.size,
                         ticker=ticker, model="SVR", kind="point"))
-    parts.append(_frame({"value": [offset], "threshold": [gamma]}, 1,
+    parts.append(_frame({"value": [intercept], "threshold": [gamma]}, 1,
                         ticker=ticker, model="SVR", kind="meta"))
     return pd.concat(parts, ignore_index=True) if parts else _empty_models()
 

@@ -13,7 +13,7 @@ from tickcast import schema
 from tickcast.operators import clean as clean_ops
 from tickcast.operators import features as feat
 from tickcast.operators import quality
-from tickcast.operators.indicators import add_indicators
+from tickcast.operators.indicators import AVERAGES, add_indicators
 from tickcast.plans import inputs
 from tickcast.session import job_dir
 from tickcast.sources import bars as bar_source
@@ -128,15 +128,16 @@ def quality_counts(spark: SparkSession, data_dir: str, tickers=None, start=None,
 
 # --- indicators --------------------------------------------------------------
 
-def enriched_usable(spark: SparkSession, data_dir: str, tickers=None, start=None, end=None) -> DataFrame:
-    return add_indicators(inputs.usable_bars(spark, data_dir, tickers, start, end))
+def enriched_usable(spark: SparkSession, data_dir: str, averages: bool = True) -> DataFrame:
+    return add_indicators(inputs.usable_bars(spark, data_dir), averages=averages)
 
 
 def _indicator(name: str):
     cols = INDICATOR_COLUMNS[name]
 
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return enriched_usable(spark, data_dir).select("ticker", "trade_date", *cols)
+        enriched = enriched_usable(spark, data_dir, averages=not set(AVERAGES).isdisjoint(cols))
+        return enriched.select("ticker", "trade_date", *cols)
     job.__name__ = name
     job.__doc__ = f"Per usable series and bar: {', '.join(cols)}."
     return job
