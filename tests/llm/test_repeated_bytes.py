@@ -1,8 +1,11 @@
 import hashlib
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tickcast.llm.repeated_bytes import remove_repeated_bytes
+from tickcast.llm import string_exchange
+from tickcast.llm.repeated_bytes import remove_repeated_bytes, string_packets
 
 
 def brute_force(rows, width):
@@ -38,6 +41,26 @@ def test_equals_brute_force(spark, width, gram):
         assert found(remove_repeated_bytes(frame.repartition(parts), width, gram)) == brute_force(rows, width)
 
 
+@pytest.mark.parametrize("often", [1, 100])
+def test_common_bytes(spark, monkeypatch, often):
+    monkeypatch.setattr(string_exchange, "COMMON_STRINGS", often)
+    monkeypatch.setattr(string_exchange, "SEEN_OFTEN", 1)
+    rng = random.Random(5)
+    rows = [(i, "".join(rng.choices("abc", k=rng.randrange(40)) + ["a passage of all texts"] * (i % 3) + rng.choices("ab", k=30))) for i in range(150)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert found(remove_repeated_bytes(frame, 12, 5)) == brute_force(rows, 12)
+
+
+def test_common_passage_does_not_fill_one_bucket(spark, monkeypatch):
+    monkeypatch.setattr(string_exchange, "COMMON_STRINGS", 200)
+    rng = random.Random(6)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    passage = letters(70)
+    frame = spark.createDataFrame([(i, letters(60) + passage + letters(60)) for i in range(3000)], "doc_id long, text string")
+    packets = string_packets(frame, frame, 50, 16, 8).groupBy("bucket").agg(F.sum(F.length("strings")))
+    assert sum(size or 0 for _, size in packets.collect()) < 100_000
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

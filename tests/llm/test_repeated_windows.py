@@ -1,9 +1,12 @@
 import hashlib
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tickcast.llm.repeated_windows import remove_repeated_windows
+from tickcast.llm import string_exchange
+from tickcast.llm.repeated_windows import remove_repeated_windows, window_packets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -39,6 +42,27 @@ def test_equals_brute_force(spark, width):
     assert found(remove_repeated_windows(frame.repartition(3), width)) == brute_force(rows, width)
 
 
+@pytest.mark.parametrize("often", [1, 30, 300])
+def test_common_words(spark, monkeypatch, often):
+    monkeypatch.setattr(string_exchange, "COMMON_STRINGS", often)
+    monkeypatch.setattr(string_exchange, "SEEN_OFTEN", 1)
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices("abc", k=rng.randrange(30)) + ["p q r s t u v w"] * (i % 3) + rng.choices("ab", k=20))) for i in range(150)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert found(remove_repeated_windows(frame, 6)) == brute_force(rows, 6)
+
+
+def test_common_passage_does_not_fill_one_bucket(spark, monkeypatch):
+    monkeypatch.setattr(string_exchange, "COMMON_STRINGS", 200)
+    rng = random.Random(6)
+    words = lambda n: [f"{rng.randrange(10**6)}" for _ in range(n)]
+    passage = words(20)
+    frame = spark.createDataFrame([(i, " ".join(words(15) + passage + words(15))) for i in range(3000)], "doc_id long, text string")
+    packets = window_packets(frame, 13, 3, 8).groupBy("bucket").agg(F.sum(F.length("strings")))
+    sizes = [size for _, size in packets.collect()]
+    assert max(sizes) < 1.5 * sum(sizes) / 8
+
+
 def test_empty_table(spark):
     assert remove_repeated_windows(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

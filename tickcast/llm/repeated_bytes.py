@@ -2,7 +2,7 @@
 
 First, each text's strings of `width` bytes are represented by the `gram` bytes in them whose hash is least. A
 string can only repeat if its gram does, and few grams occur in two documents. Only the strings around those are
-then dealt to shards by their gram, so equal strings meet. Each shard is put in suffix order with common-prefix
+then dealt to shards by their gram, so equal strings meet; grams that are common in the texts are the last choice. Each shard is put in suffix order with common-prefix
 lengths; equal strings stand together there, and the smallest document of each keeps its copy.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.llm.repeated_windows import joined, minimiser_runs
-from tickcast.llm.string_exchange import (COVERED_SCHEMA, PACKET_SCHEMA, Packets, bucket_count, covered_marks,
-                                          covered_ranges, had_before, identified, unpack_strings)
+from tickcast.llm.string_exchange import (BY_WINDOW, COVERED_SCHEMA, PACKET_SCHEMA, Packets, bucket_count, common_grams,
+                                          covered_marks, covered_ranges, had_before, identified, is_common,
+                                          unpack_strings)
 from tickcast.llm.suffix_order import suffix_order
-from tickcast.llm.text_arrays import Texts, prefix_hashes, span_hashes, text_blocks
+from tickcast.llm.text_arrays import Texts, prefix_hashes, ranges, span_hashes, text_blocks
 
 KEPT_SCHEMA = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 GRAM_SCHEMA = "bucket int, packet binary"
@@ -31,29 +33,40 @@ GRAM_SET = 4_000_000
 GRAM_BUCKET_SHARE = 16
 
 
-def _runs(texts: Texts, width: int, gram: int) -> tuple[np.ndarray, ...]:
+def _grams(gram: int, texts: Texts) -> np.ndarray:
+    starts = np.arange(max(0, len(texts.data) - gram + 1))
+    return span_hashes(prefix_hashes(texts.data), starts, starts + gram)
+
+
+def _windows(width: int, strings: Texts) -> tuple[np.ndarray, ...]:
+    """String, first byte in it, start and end of each window; no string is shorter than width."""
+    count = np.diff(strings.offsets) - width + 1
+    string, start = np.repeat(np.arange(len(count)), count), ranges(strings.offsets[:-1], count)
+    return string, start - strings.offsets[string], start, start + width
+
+
+def _runs(texts: Texts, width: int, gram: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
     """Text, first and last string start of each run with one least gram, and the hash of that gram."""
     n = len(texts.data) - width + 1
     if n <= 0:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    starts = np.arange(len(texts.data) - gram + 1)
-    grams = span_hashes(prefix_hashes(texts.data), starts, starts + gram)
+    grams = _grams(gram, texts)
     valid = np.ones(n, bool)
     for k in range(1, width):  # strings that reach into the next text
         edge = texts.offsets[1:-1] - k
         valid[edge[(edge >= 0) & (edge < n)]] = False
-    first, last, least = minimiser_runs(grams, valid, width - gram + 1)
+    first, last, least = minimiser_runs(grams, valid, width - gram + 1, is_common(grams, common))
     return np.searchsorted(texts.offsets, first, "right") - 1, first, last, grams[least]
 
 
-def _shared_grams(documents: DataFrame, width: int, gram: int, buckets: int) -> DataFrame:
+def _shared_grams(documents: DataFrame, width: int, gram: int, buckets: int, common: np.ndarray) -> DataFrame:
     """doc_id and, as 32-bit numbers, the grams that it shares with another document."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for texts in text_blocks(batch.column(1)):
-                text, _, _, grams = _runs(texts, width, gram)
+                text, _, _, grams = _runs(texts, width, gram, common)
                 parts.append((ids[texts.first + text], grams))
                 size += len(grams)
                 if size > GRAM_SET:
@@ -106,36 +119,45 @@ def _shared_grams(documents: DataFrame, width: int, gram: int, buckets: int) ->
     return documents.mapInArrow(gather, GRAM_SCHEMA).groupBy("bucket").applyInArrow(find, SHARED_SCHEMA)
 
 
-def remove_repeated_bytes(documents: DataFrame, width: int = 50, gram: int = 16, id_column: str = "doc_id",
-                          text_column: str = "text") -> DataFrame:
-    """Drops each UTF-8 byte covered by a string of `width` bytes that also starts in a document with a smaller id.
-
-    Returns one row per document: doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256 and the
-    kept bytes. Strings are judged on the input and never cross documents. A null text counts as empty, a text
-    shorter than `width` loses nothing, an empty table gives an empty result. Ids must be distinct, rows without
-    one are left out, other columns are ignored.
-    """
-    buckets = bucket_count(documents, text_column)
-    texts = identified(documents, id_column, text_column)
+def string_packets(texts: DataFrame, placed: DataFrame, width: int, gram: int, buckets: int) -> DataFrame:
+    """The strings of all texts that may repeat, dealt to buckets so that equal ones meet; placed: texts by doc_id."""
+    common = common_grams(texts, buckets, partial(_grams, gram))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packets = Packets()
+        packets = Packets(width, buckets, partial(_windows, width))
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             shared = [np.frombuffer(b"".join(x), np.uint32) for x in batch.column(2).to_pylist()]
             for block in text_blocks(batch.column(1)):
-                text, first, last, grams = _runs(block, width, gram)
+                text, first, last, grams = _runs(block, width, gram, common)
                 own = np.concatenate([np.zeros(0, np.int64), *(
                     a + np.flatnonzero(np.isin(grams[a:b].astype(np.uint32), shared[block.first + i]))
                     for i, (a, b) in enumerate(_slices(text, block.count)) if b > a)]).astype(np.int64)
                 text, first, last, grams = text[own], first[own], last[own], grams[own]
                 packets.add(block.data, first, last - first + width, span_hashes(prefix_hashes(block.data), first, last + width),
                             ids[block.first + text], first - block.offsets[text], last - first + width,
-                            ((grams >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64))
+                            np.where(is_common(grams, common), BY_WINDOW, ((grams >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)))
                 if packets.full():
                     yield from packets.send()
         yield from packets.send()
 
+    shared = (_shared_grams(texts, width, gram, max(6, buckets // GRAM_BUCKET_SHARE), common)
+              .groupBy("doc_id").agg(F.collect_list("grams").alias("grams")))
+    return placed.join(shared, "doc_id").select("doc_id", "text", "grams").mapInArrow(pack, PACKET_SCHEMA)
+
+
+def remove_repeated_bytes(documents: DataFrame, width: int = 50, gram: int = 16, id_column: str = "doc_id",
+                          text_column: str = "text") -> DataFrame:
+    """Drops each UTF-8 byte covered by a string of `width` bytes that also starts in a document with a smaller id.
+
+    Returns one row per document: doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256 and the
+    kept bytes. Strings are judged on the input and never cross documents. A null text counts as empty, a text
+    shorter than `width` loses nothing, an empty table gives an empty result. Ids must be distinct, rows without
+    one are left out, other columns are ignored.
+    """
+    buckets = bucket_count(documents, text_column)
+    texts = identified(documents, id_column, text_column)
+
     def sort_suffixes(table: pa.Table) -> pa.Table:
         doc_id, position, offsets, data = unpack_strings(table)
         if not len(doc_id):
@@ -178,9 +200,8 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 50, gram: int = 16,
                     pa.array([hashlib.sha256(x).hexdigest() for x in kept]), pa.array(kept, pa.binary())],
                     names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    shared = _shared_grams(texts, width, gram, max(6, buckets // GRAM_BUCKET_SHARE)).groupBy("doc_id").agg(F.collect_list("grams").alias("grams"))
     placed = texts.repartition("doc_id")  # read twice, shuffled once
-    covered = (placed.join(shared, "doc_id").select("doc_id", "text", "grams").mapInArrow(pack, PACKET_SCHEMA)
+    covered = (string_packets(texts, placed, width, gram, buckets)
                .groupBy("bucket").applyInArrow(sort_suffixes, COVERED_SCHEMA)
                .groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("covered")))
     return placed.join(covered, "doc_id", "left").select("doc_id", "text", "covered").mapInArrow(keep, KEPT_SCHEMA)

@@ -1,22 +1,24 @@
 """Removes word sequences that an earlier document already has.
 
 A window is `width` consecutive words of one text. Each window is filed under its minimiser, the `gram` words
-of it whose hash is least. Consecutive windows with the same minimiser travel as one packed string to the
-bucket of that minimiser, so equal windows always meet; there a sort of all windows finds the smallest
-document of each.
+of it whose hash is least; words that are common in the texts come last. Consecutive windows with the same
+minimiser travel as one packed string to the bucket of that minimiser, so equal windows always meet; there a
+sort of all windows finds the smallest document of each.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickcast.llm.string_exchange import (COVERED_SCHEMA, PACKET_SCHEMA, Packets, bucket_count, covered_marks,
-                                          covered_ranges, identified, same_spans, unpack_strings, with_covered)
+from tickcast.llm.string_exchange import (BY_WINDOW, COVERED_SCHEMA, PACKET_SCHEMA, Packets, bucket_count, common_grams,
+                                          covered_marks, covered_ranges, identified, is_common, same_spans,
+                                          unpack_strings, with_covered)
 from tickcast.llm.text_arrays import (IS_SPACE, Texts, Words, find_words, run_hashes, sliding_min, span_hashes,
                                       prefix_hashes, text_blocks)
 
@@ -34,12 +36,14 @@ def single_spaced(texts: Texts) -> Texts:
     return Texts(texts.first, np.where(space, np.uint8(32), texts.data)[keep], offsets)
 
 
-def minimiser_runs(grams: np.ndarray, valid: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def minimiser_runs(grams: np.ndarray, valid: np.ndarray, span: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and last window of each run with one minimiser, and where that minimiser lies.
 
     Window i holds grams i to i + span - 1; the upper half of a gram's hash ranks it, the leftmost wins ties.
+    Common grams rank behind all others.
     """
-    ranked = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
+    ranked = ((grams >> np.uint64(1)) & np.uint64(0x7FFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
+    ranked |= common.astype(np.uint64) << np.uint64(63)
     least = (sliding_min(ranked, span) & np.uint64(0xFFFFFFFF)).astype(np.int64)[:len(valid)]
     least = np.where(valid, least, -1)
     first = np.flatnonzero(np.diff(least, prepend=-2))
@@ -57,19 +61,24 @@ def _window_starts(words: Words, width: int) -> np.ndarray:
     return text[:n] == text[width - 1:]
 
 
-def remove_repeated_windows(documents: DataFrame, width: int = 13, gram: int = 3, id_column: str = "doc_id",
-                            text_column: str = "text") -> DataFrame:
-    """Drops each word covered by a window that also starts in a document with a smaller id.
+def _windows(width: int, strings: Texts) -> tuple[np.ndarray, ...]:
+    """String, first word in it, start and end of each window."""
+    words = find_words(strings)
+    window = np.flatnonzero(_window_starts(words, width))
+    string = np.searchsorted(words.first, window, "right") - 1
+    return string, window - words.first[string], words.start[window], words.end[window + width - 1]
 
-    Returns one row per document: doc_id, n_words, n_removed, kept_sha256 (of the kept words joined by one
-    space) and kept_text. Windows are judged on the input. A null or empty text has no words; a text with
-    fewer than `width` words loses none; an empty table gives an empty result. Ids must be distinct, rows
-    without one are left out, other columns are ignored.
-    """
-    buckets = bucket_count(documents, text_column)
+
+def window_packets(texts: DataFrame, width: int, gram: int, buckets: int) -> DataFrame:
+    """The windows of all texts (doc_id, text), dealt to buckets so that equal windows meet."""
+    def word_grams(block: Texts) -> np.ndarray:
+        words = find_words(block)
+        return run_hashes(span_hashes(prefix_hashes(block.data), words.start, words.end), gram)
+
+    common = common_grams(texts, buckets, word_grams)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packets = Packets()
+        packets = Packets(width, buckets, partial(_windows, width))
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for texts in map(single_spaced, text_blocks(batch.column(1))):
@@ -79,16 +88,30 @@ def remove_repeated_windows(documents: DataFrame, width: int = 13, gram: int = 3
                     continue
                 sums = prefix_hashes(texts.data)
                 grams = run_hashes(span_hashes(sums, words.start, words.end), gram)
-                first, last, least = minimiser_runs(grams, valid, width - gram + 1)
+                first, last, least = minimiser_runs(grams, valid, width - gram + 1, often := is_common(grams, common))
                 text = np.searchsorted(words.first, first, "right") - 1
                 start, end = words.start[first], words.end[last + width - 1]
                 packets.add(texts.data, start, end - start, span_hashes(sums, start, end), ids[texts.first + text],
                             first - words.first[text], last - first + width,
-                            ((grams[least] & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.int64))
+                            np.where(often[least], BY_WINDOW, ((grams[least] & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.int64)))
                 if packets.full():
                     yield from packets.send()
         yield from packets.send()
 
+    return texts.mapInArrow(pack, PACKET_SCHEMA)
+
+
+def remove_repeated_windows(documents: DataFrame, width: int = 13, gram: int = 3, id_column: str = "doc_id",
+                            text_column: str = "text") -> DataFrame:
+    """Drops each word covered by a window that also starts in a document with a smaller id.
+
+    Returns one row per document: doc_id, n_words, n_removed, kept_sha256 (of the kept words joined by one
+    space) and kept_text. Windows are judged on the input. A null or empty text has no words; a text with
+    fewer than `width` words loses none; an empty table gives an empty result. Ids must be distinct, rows
+    without one are left out, other columns are ignored.
+    """
+    buckets = bucket_count(documents, text_column)
+
     def sort_windows(table: pa.Table) -> pa.Table:
         doc_id, position, offsets, data = unpack_strings(table)
         words = find_words(Texts(0, data, offsets))
@@ -127,7 +150,7 @@ def remove_repeated_windows(documents: DataFrame, width: int = 13, gram: int = 3
                     names=["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
     texts = identified(documents, id_column, text_column)
-    covered = (texts.mapInArrow(pack, PACKET_SCHEMA).groupBy("bucket").applyInArrow(sort_windows, COVERED_SCHEMA))
+    covered = window_packets(texts, width, gram, buckets).groupBy("bucket").applyInArrow(sort_windows, COVERED_SCHEMA)
     return with_covered(documents, covered, id_column, text_column).mapInArrow(keep, KEPT_SCHEMA)
 
 
