@@ -19,6 +19,16 @@ def test_page():
                                "Last words of the text, before the end")
 
 
+@pytest.mark.parametrize("body", ["<body class='search'>", ""])
+def test_head_without_end_tag(body):
+    assert main_text(PAGE.replace('</head><body class="search">', body)) == main_text(PAGE)
+
+
+def test_text_right_after_an_open_head():
+    text = "This text follows the title of a page at once, and it is long enough to be read as the text of the page."
+    assert main_text(f"<head><meta charset=utf-8><title>No</title>\n<noscript><img src=x></noscript>{text}") == text
+
+
 @pytest.mark.parametrize("html", [None, "", "   ", "<", "<!-- open", "<script>x", "</p></div>", "<p>"])
 def test_without_text(html):
     assert main_text(html) in ("", "<")

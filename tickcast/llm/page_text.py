@@ -21,6 +21,7 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 UNREAD = set("head script style noscript template svg iframe object canvas select textarea button math audio video".split())
 CONTENT_TAGS = {"article", "main"}
+HEAD_TAGS = set("base basefont bgsound link meta noframes noscript script style template title".split())
 BOILERPLATE_TAGS = set("nav footer aside header form menu dialog".split())
 BOILERPLATE_NAMES = set("ad ads advert advertisement banner sponsored promo sidebar menu nav navbar navigation breadcrumb breadcrumbs "
                         "footer header masthead cookie cookies consent notice alert popup modal comment comments disqus reply "
@@ -56,7 +57,13 @@ class Blocks(HTMLParser):
             self.blocks.append(Block(text, parent, content, boilerplate, min(1.0, self.linked / len(text))))
         self.parts, self.linked = [], 0
 
+    def in_head(self) -> bool:
+        """Whether the innermost open element is the head."""
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (self.in_head() and tag not in HEAD_TAGS):  # </head> may be left out
+            self.handle_endtag("head")
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
@@ -85,6 +92,8 @@ class Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.in_head() and data.strip():
+            self.handle_endtag("head")
         if not (self.open and self.open[-1][4]):
             self.parts.append(data)
             self.linked += len(data.strip()) * (self.links > 0)
