@@ -17,6 +17,13 @@ from tickcast.llm.token_files import read_token_files, write_token_files
 from tickcast.session import checkpoint_root
 
 
+def distinct_rows(docs: DataFrame) -> DataFrame:
+    """The documents with a row_key of their own, as ids can be missing or stand for several texts; a repeated row counts once."""
+    rows = docs.withColumn("row_key", F.xxhash64(*docs.columns, *(F.col(c).isNull() for c in docs.columns)))
+    n, distinct = rows.agg(F.count("*"), F.count_distinct("row_key")).first()
+    return rows if n == distinct else rows.dropDuplicates()
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the quality rules or look unusual by them."""
     forest = train_forest(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -24,9 +31,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the smallest id of each group of texts that share 80% of their five-word shingles."""
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), size=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keeps the smallest id of each group of texts that share 80% of their five-word shingles, and one row of it."""
+    rows = distinct_rows(docs)
+    groups = near_duplicate_groups(rows.select("row_key", "text"), size=5, percent=80, id_column="row_key")
+    order = F.struct(F.col("id").isNull(), "id", "row_key")
+    first = (groups.join(rows.select("row_key", F.col("doc_id").alias("id")), F.col("doc_id") == F.col("row_key"))
+             .groupBy("component_id").agg(F.min(order).alias("first")).select("first.row_key"))
+    return rows.join(first, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +48,8 @@ def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats and drops documents so that sources reach their target shares."""
-    return mixed_copies(docs, mix_sources(docs))
+    rows = distinct_rows(docs)
+    return mixed_copies(rows, mix_sources(rows, id_column="row_key"), "row_key").select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

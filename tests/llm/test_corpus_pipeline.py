@@ -1,3 +1,5 @@
+from collections import Counter
+
 import corpus_pipeline
 
 
@@ -21,3 +23,13 @@ def test_odd_rows(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {1}
+
+
+def test_repeated_rows_and_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(80)) for name in "abc"]
+    rows = [(1, texts[0], None, "s")] * 3 + [(1, texts[1], None, "s"), (2, texts[0], "en", "s"), (3, texts[2], None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, texts[0]), (1, texts[1]), (3, texts[2])]
+    copies = Counter(corpus_pipeline.mix(spark, docs, "").collect())
+    assert copies and max(copies.values()) <= 2

@@ -76,6 +76,7 @@ def mixed_copies(documents: DataFrame, mix: DataFrame, id_column: str = "doc_id"
     """The documents of a mix in its order, each as often as it is taken.
 
     A document that the cut divides is left whole if over half of it comes before the cut, else left out.
+    Ids must be distinct.
     """
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
     lap = F.coalesce(F.try_divide(F.col("source_size").cast("double"), "target"), F.lit(0.0))
