@@ -33,3 +33,10 @@ def test_repeated_rows_and_ids(spark):
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, texts[0]), (1, texts[1]), (3, texts[2])]
     copies = Counter(corpus_pipeline.mix(spark, docs, "").collect())
     assert copies and max(copies.values()) <= 2
+
+
+def test_rows_without_id_pass_the_near_duplicate_stage(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(80)) for name in "ab"]
+    docs = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (5, texts[1])], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, texts[0]), (5, texts[1])}
