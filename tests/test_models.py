@@ -4,10 +4,12 @@ kernel models against properties (they learn a known function, forests stay in r
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tickcast import schema
 from tickcast.functions import kernels, trees
+from tickcast.operators import models
 from tickcast.plans import training
 
 
@@ -134,6 +136,29 @@ def test_kernel_regression_is_optimal(c):
     assert (error[at_limit] * np.sign(beta[at_limit]) >= 0.1 - 1e-5).all()
 
 
+@pytest.mark.parametrize("level", [0.01, 1.0, 100.0, 10_000.0])
+def test_kernel_regression_converges_at_every_price_level(level):
+    z, y, _, _ = learnable(seed=6)
+    y = y * level
+    beta, gamma, intercept = kernels.fit_svr(z, y, max_steps=60)
+    error = y - kernels.predict_svr(z, beta, gamma, intercept, z)
+    free = (np.abs(beta) > 1e-4) & (np.abs(beta) < 100 - 1e-4)
+    np.testing.assert_allclose(error[free], 0.1 * np.sign(beta[free]), atol=1e-6 * max(1.0, y.std()))
+
+
+def test_a_model_without_solution_leaves_the_others():
+    z, y, _, _ = learnable(n=200)
+
+    def hopeless(z, y):
+        raise np.linalg.LinAlgError("singular")
+
+    marked = models.fit_or_mark(models._kernel_rows, hopeless, z, y, ticker="A", model="SVR")
+    fitted = models.fit_or_mark(models._boosted_rows, trees.fit_xgb_like, z, y, ticker="A", model="XGBoost")
+    stored = pd.concat(marked + fitted)
+    assert set(stored[stored.model == "SVR"].kind) == {"failed"} and len(marked) == 1
+    assert set(stored[stored.model == "XGBoost"].kind) == {"node", "meta"}
+
+
 def test_kernel_regression_of_few_and_equal_rows():
     assert kernels.fit_svr(np.zeros((0, 3)), np.zeros(0))[0].size == 0
     for rows in (1, 40):

@@ -34,7 +34,8 @@ def fit_svr(z: np.ndarray, y: np.ndarray, c: float = 100.0, epsilon: float = 0.1
     sign = np.array([[1.0], [-1.0]])
     part = np.full((2, n), min(c, 1.0) / 2)          # up and down
     room = c - part                                  # kept apart: near c, a difference would lose its digits
-    low, high = np.ones((2, n)), np.ones((2, n))     # multipliers of part >= 0 and part <= c
+    price = max(1.0, float(np.abs(target).max()))    # a start far below the labels' size would allow tiny steps only
+    low, high = np.full((2, n), price), np.full((2, n), price)  # multipliers of part >= 0 and part <= c
     intercept = 0.0
     for _ in range(max_steps):
         beta = part[0] - part[1]

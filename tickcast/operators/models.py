@@ -11,6 +11,9 @@ model set is one partition of one table:
 * SVR: ``point`` rows (support vectors with ``value`` as coefficient) plus one
   ``meta`` row (``value`` the intercept, ``threshold`` the kernel gamma).
 
+A model that could not be fitted leaves one ``failed`` row and nothing else; the
+ticker's other models and all other tickers are unaffected.
+
 Trees and the kernel machine are fitted in NumPy inside tasks that Spark
 groups by ticker (forests also by tree batch); scoring joins query rows to
 model rows by ticker, spreading a heavily queried ticker over buckets.
@@ -50,7 +53,6 @@ MODEL_ROW = T.StructType([
 MODEL_COLUMNS = [f.name for f in MODEL_ROW.fields]
 
 
-
 def _dtype(t: T.DataType) -> str:
     if isinstance(t, T.DoubleType):
         return "float64"
@@ -64,10 +66,6 @@ def empty_frame(struct: T.StructType) -> pd.DataFrame:
     return pd.DataFrame({f.name: pd.Series([], dtype=_dtype(f.dataType)) for f in struct.fields})
 
 
-def _empty_models() -> pd.DataFrame:
-    return empty_frame(MODEL_ROW)
-
-
 def _frame(rows: dict, n: int, **const) -> pd.DataFrame:
     data = {c: rows.get(c, [None] * n) for c in MODEL_COLUMNS if c not in const}
     df = pd.DataFrame(data)
@@ -154,23 +152,34 @@ def knn_rows(train: DataFrame) -> DataFrame:
 
 # --- boosted trees and kernel machine: one task per ticker ---------------------
 
+def _boosted_rows(fit, z: np.ndarray, y: np.ndarray, **names) -> list[pd.DataFrame]:
+    base, fitted = fit(z, y)
+    rows = trees.tree_rows(fitted)
+    return [_frame(rows, len(rows["tree"]), kind="node", **names), _frame({"value": [base]}, 1, kind="meta", **names)]
+
+
+def _kernel_rows(fit, z: np.ndarray, y: np.ndarray, **names) -> list[pd.DataFrame]:
+    beta, gamma, intercept = fit(z, y)
+    sv = np.nonzero(beta)[0]
+    return [_frame({"value": beta[sv].tolist(), "vec": [z[i].tolist() for i in sv]}, sv.size, kind="point", **names),
+            _frame({"value": [intercept], "threshold": [gamma]}, 1, kind="meta", **names)]
+
+
+def fit_or_mark(rows_of, fit, z: np.ndarray, y: np.ndarray, **names) -> list[pd.DataFrame]:
+    """The model's rows, or its ``failed`` row when these training rows have no numerical solution."""
+    try:
+        return rows_of(fit, z, y, **names)
+    except (ArithmeticError, np.linalg.LinAlgError):
+        return [_frame({}, 1, kind="failed", **names)]
+
+
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     ticker = pdf["ticker"].iloc[0]
     pdf = pdf.sort_values("trade_date")
     z, y = _matrix(pdf), pdf["target"].to_numpy(dtype=float)
-    parts = []
-    for name, fit in (("XGBoost", trees.fit_xgb_like), ("LightGBM", trees.fit_lgbm_like)):
-        base, fitted = fit(z, y)
-        rows = trees.tree_rows(fitted)
-        parts.append(_frame(rows, len(rows["tree"]), ticker=ticker, model=name, kind="node"))
-        parts.append(_frame({"value": [base]}, 1, ticker=ticker, model=name, kind="meta"))
-    beta, gamma, intercept = kernels.fit_svr(z, y)
-    sv = np.nonzero(beta)[0]
-    parts.append(_frame({"value": beta[sv].tolist(), "vec": [z[i].tolist() for i in sv]}, sv.size,
-                        ticker=ticker, model="SVR", kind="point"))
-    parts.append(_frame({"value": [intercept], "threshold": [gamma]}, 1,
-                        ticker=ticker, model="SVR", kind="meta"))
-    return pd.concat(parts, ignore_index=True) if parts else _empty_models()
+    return pd.concat(fit_or_mark(_boosted_rows, trees.fit_xgb_like, z, y, ticker=ticker, model="XGBoost")
+                     + fit_or_mark(_boosted_rows, trees.fit_lgbm_like, z, y, ticker=ticker, model="LightGBM")
+                     + fit_or_mark(_kernel_rows, kernels.fit_svr, z, y, ticker=ticker, model="SVR"), ignore_index=True)
 
 
 def _fit_forest_batch(pdf: pd.DataFrame) -> pd.DataFrame:

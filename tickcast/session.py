@@ -15,7 +15,6 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-from tickcast.schema import TABLE_SCHEMAS
 from tickcast.sources import paths
 
 # Settings of the sessions that ``build_session`` makes.
@@ -70,11 +69,11 @@ def stream_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "tickcast", digest, *parts])
 
 
-def job_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """A folder for one job's outputs over the present state of the input tables.
+def job_dir(spark: SparkSession, data_dir: str, *parts: str, tables: tuple[str, ...] = ("daily_bars", "tickers")) -> str:
+    """A folder for one job's outputs over the present state of the tables that it reads.
 
     The name covers the tables' files with their sizes and times. A stopped job therefore resumes in its own
     folder, while a run over changed tables starts afresh and keeps nothing of what no longer holds.
     """
-    state = "".join(f"{name}:{paths.state(spark, f'{data_dir}/{name}.parquet')}" for name in sorted(TABLE_SCHEMAS))
+    state = "".join(f"{name}:{paths.state(spark, f'{data_dir}/{name}.parquet')}" for name in tables)
     return stream_dir(spark, data_dir, "state-" + hashlib.sha1(state.encode()).hexdigest()[:12], *parts)

@@ -50,7 +50,7 @@ def inventory(spark: SparkSession, store: str) -> DataFrame:
                                                  "trained_through")
     pca = load(spark, store, "pca").select("ticker", F.lit("pca").alias("artifact"), "trained_through")
     trained = scaler.select("ticker", "trained_through")
-    models = (load(spark, store, "models").select("ticker", F.col("model").alias("artifact"))
+    models = (load(spark, store, "models").where("kind != 'failed'").select("ticker", F.col("model").alias("artifact"))
               .distinct().join(trained, "ticker", "left"))
     return scaler.unionByName(pca).unionByName(models)
 
