@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickcast.llm import secrets
 from tickcast.llm.contamination import contained_items
 from tickcast.llm.language_id import predict_language, train, training_texts
 from tickcast.llm.mixing import mix_sources
@@ -92,3 +93,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes of each document that repeat 50-byte strings of earlier documents, and a digest of the rest."""
     return remove_repeated_bytes(_table(spark, data_dir, "documents")).drop("kept")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of passwords, access keys and other secrets in each document."""
+    documents = _table(spark, data_dir, "documents")
+    field = secrets.train_on_texts(secrets.sample_texts(documents))
+    count = lambda kind: F.size(F.filter("found.base", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return (documents.select("doc_id", secrets.secret_spans(field, "text").alias("found"))
+            .select("doc_id", *map(count, ["assign", "access", "hex"]), F.sha2(F.col("found.base_list").cast("binary"), 256).alias("base_sha256"),
+                    F.col("found.all_list").alias("spans")))
