@@ -36,6 +36,14 @@ def feature_table(clean: DataFrame, tickers=None, start=None, end=None) -> DataF
     return to_feature_columns(complete_rows(add_indicators(usable)))
 
 
+def dated_feature_table(clean: DataFrame, start=None, end=None) -> DataFrame:
+    """The feature table with ``target_date``, the date of the bar whose close is the label."""
+    usable = quality.keep_valid_series(clean_ops.filter_range(clean, None, start, end))
+    w = Window.partitionBy("ticker").orderBy("trade_date")
+    rows = complete_rows(add_indicators(usable.withColumn("target_date", F.lead("trade_date").over(w))))
+    return to_feature_columns(rows, ("ticker", "target_date"))
+
+
 def feature_vectors(features: DataFrame, keys=("ticker",)) -> DataFrame:
     """The 18 features as one ordered array plus the label."""
     return features.select(*keys, "trade_date",

@@ -113,7 +113,12 @@ def fit_pca(scaled_train: DataFrame) -> DataFrame:
         "ticker", "n_rows",
         F.array(*[F.col(f"c{i}") for i in range(N_FEATURES)]).alias("center"),
         F.array(*[F.col(f"v{i}_{j}") for i, j in pairs]).alias("cov"))
-    return stats.mapInPandas(_eigen, PCA_SCHEMA)
+    return principal_axes(stats)
+
+
+def principal_axes(stats: DataFrame) -> DataFrame:
+    """The PCA of (ticker, n_rows, center, cov) rows; ``cov`` is the upper triangle of the covariances, row by row."""
+    return stats.select("ticker", "n_rows", "center", "cov").mapInPandas(_eigen, PCA_SCHEMA)
 
 
 def components_long(pca: DataFrame, kept_only: bool = True) -> DataFrame:
