@@ -2,6 +2,7 @@
 
 import pytest
 
+from tickcast.operators import completeness
 from tickcast.plans import bar_jobs as jobs
 from tickcast.plans import bar_jobs_sql as sql
 from tests.helpers import assert_same, duck
@@ -11,6 +12,7 @@ CASES = [
     ("dedup_keep_first", ["ticker", "trade_date"]),
     ("series_profile", ["ticker"]),
     ("current_price", ["ticker"]),
+    ("series_completeness", ["ticker"]),
     ("dq_duplicates", ["ingest_seq"]),
     ("dq_missing", ["ticker", "trade_date"]),
     ("dq_invalid_prices", ["ticker", "trade_date"]),
@@ -54,3 +56,14 @@ def test_filter_ticker_range(spark, data_dir):
 def test_quality_counts(spark, data_dir):
     result = jobs.quality_counts(spark, data_dir)
     assert_same(result, duck(data_dir, sql.QUALITY_CHECK_RUN_SQL), ["ticker"])
+
+
+def test_days_of_absent_and_delisted_tickers(spark):
+    day = lambda n: f"2024-01-{n:02d}"
+    bars = spark.createDataFrame([("A", day(2), 1.0), ("A", day(3), None), ("A", day(5), 1.0), ("B", day(4), 1.0), ("C", day(8), 1.0)],
+                                 "ticker string, d string, close double").selectExpr("ticker", "date(d) as trade_date", "close")
+    tickers = spark.createDataFrame([("A", "X", day(1), None), ("B", "X", day(3), day(4)), ("C", "Y", day(1), None), ("N", "X", day(4), None),
+                                     ("O", "Z", day(1), None)], "ticker string, exchange string, a string, b string").selectExpr(
+                                         "ticker", "exchange", "date(a) as listed_on", "date(b) as delisted_on")
+    got = {r.ticker: (r.n_expected, [d.day for d in r.missing_dates]) for r in completeness.series_completeness(bars, tickers).collect()}
+    assert got == {"A": (4, [4]), "B": (2, [3]), "C": (1, []), "N": (2, [4, 5]), "O": (0, [])}

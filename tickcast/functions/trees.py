@@ -197,10 +197,11 @@ def column_major(x):
     return np.ascontiguousarray(x.T).ravel()
 
 
-def predict_tree(tree, x, cols=None):
+def predict_tree(tree, x, cols=None, margin=None):
     """Leaf value of every row: all rows step one level at a time until all sit in leaves.
 
-    ``cols`` (``column_major(x)``) may be passed to share the layout across trees.
+    ``cols`` (``column_major(x)``) may be passed to share the layout across trees. ``margin``, an array like ``x``,
+    is lowered to the distance of each input to the nearest threshold that its row was held against.
     """
     n = x.shape[0]
     if cols is None:
@@ -213,7 +214,12 @@ def predict_tree(tree, x, cols=None):
         inner = feat[node] >= 0
         if not inner.any():
             break
-        go_left = cols[safe[node] * n + base] <= thr[node]
+        value = cols[safe[node] * n + base]
+        go_left = value <= thr[node]
+        if margin is not None:
+            at = np.flatnonzero(inner)
+            column = feat[node[at]]
+            margin[at, column] = np.minimum(margin[at, column], np.abs(value[at] - thr[node[at]]))
         node = np.where(inner, np.where(go_left, left[node], right[node]), node)
     return tree["value"][node]
 

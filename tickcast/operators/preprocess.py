@@ -37,17 +37,18 @@ def dot(a: Column, b: Column) -> Column:
 
 
 def fit_scaler(train: DataFrame, vector: str = "features") -> DataFrame:
-    """Per ticker: ``n_rows``, ``mean`` and ``scale`` arrays (population deviation; 0 becomes 1)."""
+    """Per ticker: ``n_rows`` and the arrays ``mean``, ``scale`` (population deviation; 0 becomes 1), ``low`` and ``high``."""
     x = F.col(vector)
     aggs = ([F.count(F.lit(1)).alias("n_rows")]
             + [F.avg(x[i]).alias(f"m{i}") for i in range(N_FEATURES)]
-            + [F.stddev_pop(x[i]).alias(f"s{i}") for i in range(N_FEATURES)])
+            + [F.stddev_pop(x[i]).alias(f"s{i}") for i in range(N_FEATURES)]
+            + [F.array(*[f(x[i]) for i in range(N_FEATURES)]).alias(name) for name, f in (("low", F.min), ("high", F.max))])
     stats = train.groupBy("ticker").agg(*aggs)
     return stats.select(
         "ticker", "n_rows",
         F.array(*[F.col(f"m{i}") for i in range(N_FEATURES)]).alias("mean"),
         F.array(*[F.when(F.col(f"s{i}") == 0, F.lit(1.0)).otherwise(F.col(f"s{i}"))
-                  for i in range(N_FEATURES)]).alias("scale"))
+                  for i in range(N_FEATURES)]).alias("scale"), "low", "high")
 
 
 def scaler_long(scaler: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tickcast import schema
 from tickcast.operators import clean as clean_ops
+from tickcast.operators import completeness, quality
 from tickcast.operators import features as feat
-from tickcast.operators import quality
 from tickcast.operators.indicators import AVERAGES, add_indicators
 from tickcast.plans import inputs
 from tickcast.session import job_dir
@@ -92,6 +92,11 @@ def changed_tickers_since(spark: SparkSession, data_dir: str, cutoff_seq: int |
     return clean_ops.new_dates_since(rows, cutoff_seq, start, end)
 
 
+def series_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trading days that each series lacks although its exchange was open, to be requested again."""
+    return completeness.series_completeness(inputs.clean_bars(spark, data_dir), tables.read_tickers(spark, data_dir))
+
+
 # --- quality -----------------------------------------------------------------
 
 def dq_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

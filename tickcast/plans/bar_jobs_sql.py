@@ -247,3 +247,16 @@ FROM (
 MERGE_BAR_DELIVERIES_SQL = _with() + (
     "SELECT ticker, trade_date, open, high, low, close, volume, dividends, stock_splits, ingest_seq, "
     "fetched_at FROM clean")
+
+SERIES_COMPLETENESS_SQL = _with() + """, open_days AS (
+  SELECT DISTINCT t.exchange, c.trade_date FROM clean c JOIN tickers t USING (ticker)
+),
+expected AS (
+  SELECT t.ticker, o.trade_date, c.ticker IS NULL AS is_missing
+  FROM tickers t JOIN open_days o ON o.exchange = t.exchange AND o.trade_date >= t.listed_on
+    AND (t.delisted_on IS NULL OR o.trade_date <= t.delisted_on)
+  LEFT JOIN clean c ON c.ticker = t.ticker AND c.trade_date = o.trade_date
+)
+SELECT t.ticker, count(e.trade_date) AS n_expected, count(e.trade_date) FILTER (WHERE is_missing) AS n_missing,
+       coalesce(list(e.trade_date ORDER BY e.trade_date) FILTER (WHERE is_missing), []) AS missing_dates
+FROM tickers t LEFT JOIN expected e USING (ticker) GROUP BY t.ticker"""

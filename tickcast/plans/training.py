@@ -12,16 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickcast import schema
-from tickcast.operators import evaluate, models, preprocess
+from tickcast.operators import drift, evaluate, models, preprocess
 from tickcast.operators import features as feat
 from tickcast.plans import inputs
 from tickcast.session import job_dir
 from tickcast.sources import model_store, tables
 
 
-METRICS_SCHEMA = ("ticker string, model string, model_order int, n_train bigint, n_test bigint, k int, "
-                  "train_start date, train_end date, mse double, r2 double")
-
 
 def supported_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_tickers(spark, data_dir).where("supported").select("ticker").distinct()
@@ -80,7 +77,7 @@ def train(spark: SparkSession, clean: DataFrame, store: str, tickers: DataFrame
     scored = (preprocess.project(scaled, pca).withColumn("qid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
     if scored.isEmpty():
-        return spark.createDataFrame([], METRICS_SCHEMA)
+        return spark.createDataFrame([], model_store.SCHEMAS["metrics"])
     train_rows = scored.where(~F.col("is_holdout"))
     span = train_rows.groupBy("ticker").agg(
         F.count(F.lit(1)).alias("n_train"), F.min("trade_date").alias("train_start"),
@@ -242,3 +239,24 @@ def save_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_store.inventory(spark, trained_store(spark, data_dir))
 
 
+#: What is stored of each model, and the model rows that are counted (a ridge has one coefficient per component).
+STORED_UNITS = {"XGBoost": "tree_nodes", "LightGBM": "tree_nodes", "RandomForest": "tree_nodes", "SVR": "support_vectors",
+                "KNN": "training_points", "Ridge": "coefficients"}
+
+
+def stored_model_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and model, how many nodes, vectors, points or coefficients the store holds."""
+    store = trained_store(spark, data_dir)
+    unit = F.coalesce(*[F.when(F.col("model") == m, F.lit(u)) for m, u in STORED_UNITS.items()])
+    stored = F.sum(F.when(F.col("kind") == "linear", F.size("vec")).when(F.col("kind").isin("node", "point"), 1).otherwise(0))
+    sizes = model_store.load(spark, store, "models").where("kind != 'failed'").groupBy("ticker", "model").agg(stored.alias("n_stored"))
+    return (sizes.join(model_store.load(spark, store, "scaler").select("ticker", "n_train"), "ticker")
+            .select("ticker", "model", unit.alias("unit"), "n_stored", "n_train"))
+
+
+def feature_drift_since_training(spark: SparkSession, data_dir: str, end: str = inputs.TRAIN_END) -> DataFrame:
+    """How far the bars since the training range have moved away from it, per trained ticker and feature."""
+    profile = model_store.load(spark, trained_store(spark, data_dir), "scaler")
+    clean = inputs.clean_bars(spark, data_dir).join(profile.select("ticker"), "ticker", "left_semi")
+    later = feat.feature_table(clean, None, inputs.TRAIN_START).where(F.col("trade_date") >= F.lit(end).cast("date"))
+    return drift.feature_drift(later, profile)

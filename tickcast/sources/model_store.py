@@ -2,7 +2,7 @@
 
 ``scaler``, ``pca`` and ``models`` (see ``operators.models``) each hold one
 partition per ticker; ``metrics`` holds the hold-out metrics of the last
-training. Writes use dynamic partition overwrite, so saving a ticker
+training, ``series`` and ``trained_on`` what repeated runs have seen. Writes use dynamic partition overwrite, so saving a ticker
 replaces exactly its own partitions and leaves every other ticker's alone.
 """
 
@@ -12,9 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickcast import schema
+from tickcast.operators.models import MODEL_ROW
 from tickcast.sources import paths
 
-TABLES = ("scaler", "pca", "models", "metrics")
+SCHEMAS = {
+    "scaler": ("ticker string, n_rows bigint, mean array<double>, scale array<double>, low array<double>, high array<double>, "
+               "n_train bigint, train_start date, trained_through date"),
+    "pca": ("ticker string, n_rows bigint, center array<double>, explained_variance array<double>, explained_variance_ratio array<double>, "
+            "components array<array<double>>, k int, total_ratio double, trained_through date"),
+    "models": MODEL_ROW,
+    "predictions": "ticker string, model string, model_order int, trade_date date, actual double, prediction double",
+    "metrics": ("ticker string, model string, model_order int, n_train bigint, n_test bigint, k int, train_start date, train_end date, "
+                "mse double, r2 double"),
+    "series": "ticker string, status string, n_bars bigint, n_feature_rows bigint, fingerprint string",
+    "trained_on": "ticker string, fingerprint string",
+}
 
 
 def table_path(store: str, name: str) -> str:
@@ -41,7 +53,10 @@ def is_trained(spark: SparkSession, store: str) -> bool:
 
 
 def load(spark: SparkSession, store: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(store, name))
+    """A table of the store; empty if no ticker has been stored yet."""
+    if any(child.startswith("ticker=") for child in paths.children(spark, table_path(store, name))):
+        return spark.read.parquet(table_path(store, name))
+    return spark.createDataFrame([], SCHEMAS[name])
 
 
 def inventory(spark: SparkSession, store: str) -> DataFrame:
