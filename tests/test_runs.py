@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from tickcast.plans import bar_jobs_sql as sql
-from tickcast.plans import inputs, nightly, quality_run
+from tickcast.plans import inputs, nightly, quality_run, training
 from tickcast.sources import merge
 from tickcast.streaming import bar_quality
 from tests.helpers import assert_same, duck
@@ -89,3 +89,15 @@ def test_stream_forecasts_equal_batch(spark, small_dir):
     assert_same(streamed, batch, ["request_id"], rtol=1e-12, atol=1e-12)
     again = forecast_requests.run(spark, small_dir, out)
     assert again.count() == len(batch) == again.select("request_id").distinct().count()
+
+
+def test_nightly_reads_the_raw_bars_once(spark, small_dir, monkeypatch):
+    """However many buckets there are, and a restart finds the deliveries written."""
+    reads, read = [], inputs.deliveries
+    monkeypatch.setattr(inputs, "deliveries", lambda *a: reads.append(a) or read(*a))
+    out = tempfile.mkdtemp(prefix="nightly-")
+    requested = training.supported_tickers(spark, small_dir)
+    assert nightly.nightly_run(spark, small_dir, out, requested, buckets=3).count() == requested.count()
+    assert len(reads) == 1
+    nightly.nightly_run(spark, small_dir, out, requested, buckets=3).collect()
+    assert len(reads) == 1

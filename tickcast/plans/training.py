@@ -129,7 +129,9 @@ def evaluated_store(spark: SparkSession, data_dir: str) -> str:
 def train_ticker_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store models of every supported ticker; one row per ticker and model."""
     store = store_dir(spark, data_dir)
-    return train(spark, inputs.clean_bars(spark, data_dir), store, supported_tickers(spark, data_dir))
+    metrics = train(spark, inputs.clean_bars(spark, data_dir), store, supported_tickers(spark, data_dir))
+    model_store.mark_trained(spark, store)
+    return metrics
 
 
 def _prepared(spark: SparkSession, data_dir: str):
