@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickcast.llm.repeated_windows import joined, minimiser_runs
+from tickcast.llm.repeated_windows import run_bounds, minimiser_runs
 from tickcast.llm.string_exchange import (BY_WINDOW, COVERED_SCHEMA, PACKET_SCHEMA, Packets, bucket_count, common_grams,
                                           covered_marks, covered_ranges, had_before, identified, is_common,
                                           unpack_strings)
@@ -178,7 +178,8 @@ def remove_repeated_bytes(documents: DataFrame, width: int = 50, gram: int = 16,
         repeated = np.zeros(len(string), bool)
         for at, owner in equal_strings(text, width, doc_id[string]):
             repeated[at] = (doc_id[string[at]] > owner) & (ends[string[at]] - at >= width)
-        first, last = joined(found := np.flatnonzero(repeated), string[found])
+        found = np.flatnonzero(repeated)
+        first, last = (found[at] for at in run_bounds(found, string[found]))
         own = string[first]
         shift = position[own] - (ends[own] - sizes[own])
         found = doc_id[own], first + shift, last + width + shift

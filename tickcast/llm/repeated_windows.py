@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from tickcast.llm.string_exchange import (BY_WINDOW, COVERED_SCHEMA, PACKET_SCHEMA, Packets, bucket_count, common_grams,
                                           covered_marks, covered_ranges, identified, is_common, same_spans,
                                           unpack_strings, with_covered)
-from tickcast.llm.text_arrays import (IS_SPACE, Texts, Words, find_words, run_hashes, sliding_min, span_hashes,
+from tickcast.llm.text_arrays import (IS_SPACE, Texts, Words, cut_blocks, find_words, run_hashes, sliding_min, span_hashes,
                                       prefix_hashes, text_blocks)
 
 KEPT_SCHEMA = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
@@ -114,19 +114,22 @@ def remove_repeated_windows(documents: DataFrame, width: int = 13, gram: int = 3
 
     def sort_windows(table: pa.Table) -> pa.Table:
         doc_id, position, offsets, data = unpack_strings(table)
-        words = find_words(Texts(0, data, offsets))
-        window = np.flatnonzero(_window_starts(words, width))
-        if not len(window):
-            return covered_ranges(table, *[np.zeros(0, np.int64)] * 3)
-        string = np.searchsorted(words.first, window, "right") - 1
-        hashes = run_hashes(span_hashes(prefix_hashes(data), words.start, words.end), width)[window]
-        start = words.start[window]
-        length = words.end[window + width - 1] - start
+        # String, word in its text, start, length and hash of each window, a block of strings at a time.
+        parts = [tuple(np.zeros(0, np.int64) for _ in range(4)) + (np.zeros(0, np.uint64),)]
+        for block in cut_blocks(data, offsets):
+            words = find_words(block)
+            window = np.flatnonzero(_window_starts(words, width))
+            if len(window):
+                string = np.searchsorted(words.first, window, "right") - 1
+                hashes = run_hashes(span_hashes(prefix_hashes(block.data), words.start, words.end), width)[window]
+                start = words.start[window]
+                parts.append((block.first + string, position[block.first + string] + window - words.first[string],
+                              offsets[block.first] + start, words.end[window + width - 1] - start, hashes))
+        string, word, start, length, hashes = map(np.concatenate, zip(*parts))
         repeated = smallest_first(data, start, length, hashes, doc_id[string])
-        first, last = joined(window[repeated], string[repeated])
-        string = np.searchsorted(words.first, first, "right") - 1
-        shift = position[string] - words.first[string]
-        return covered_ranges(table, doc_id[string], first + shift, last + width + shift)
+        word, string = word[repeated], string[repeated]
+        first, last = run_bounds(word, string)
+        return covered_ranges(table, doc_id[string[first]], word[first], word[last] + width)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,13 +157,12 @@ def remove_repeated_windows(documents: DataFrame, width: int = 13, gram: int = 3
     return with_covered(documents, covered, id_column, text_column).mapInArrow(keep, KEPT_SCHEMA)
 
 
-def joined(window: np.ndarray, string: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last of each run of consecutive windows in one string."""
+def run_bounds(window: np.ndarray, string: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of consecutive windows in one string begins and ends."""
     if not len(window):
-        return window, window
-    new = np.concatenate(([True], (np.diff(window) != 1) | (np.diff(string) != 0)))
-    first = np.flatnonzero(new)
-    return window[first], window[np.append(first[1:], len(window)) - 1]
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    first = np.flatnonzero(np.concatenate(([True], (np.diff(window) != 1) | (np.diff(string) != 0))))
+    return first, np.append(first[1:], len(window)) - 1
 
 
 def smallest_first(data: np.ndarray, start: np.ndarray, length: np.ndarray, hashes: np.ndarray,

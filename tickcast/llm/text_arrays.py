@@ -51,11 +51,15 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Te
     if len(column) == 0:
         return
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
-    at = 0
-    while at < len(column):
+    yield from cut_blocks(np.frombuffer(column.buffers()[2] or b"", np.uint8), offsets, block_bytes)
+
+
+def cut_blocks(data: np.ndarray, offsets: np.ndarray, block_bytes: int = BLOCK_BYTES) -> Iterator[Texts]:
+    """Blocks of whole texts, where text i spans data[offsets[i]:offsets[i + 1]]."""
+    at, count = 0, len(offsets) - 1
+    while at < count:
         to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + block_bytes, "right")) - 1)
-        to = min(to, len(column))
+        to = min(to, count)
         yield Texts(at, data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at])
         at = to
 
@@ -83,31 +87,39 @@ def find_words(texts: Texts) -> Words:
     return Words(start, end, np.searchsorted(start, texts.offsets))
 
 
-_POWERS: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+def _powers(factor: int, steps: int) -> np.ndarray:
+    out = np.full(steps, factor, np.uint64)
+    out[0] = 1
+    return np.cumprod(out)
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of BYTE_FACTOR and of its inverse modulo 2**64, at least n of each."""
-    if len(_POWERS[0]) < n:
-        for k, factor in enumerate((int(BYTE_FACTOR), pow(int(BYTE_FACTOR), -1, 2**64))):
-            steps = np.full(max(n, BLOCK_BYTES), factor, np.uint64)
-            steps[0] = 1
-            _POWERS[k] = np.cumprod(steps)
-    return _POWERS[0], _POWERS[1]
+#: Powers of BYTE_FACTOR and of its inverse modulo 2**64 up to POWER_STEP; those of larger exponents are products of two.
+POWER_STEP = 1 << 16
+_UP, _DOWN = int(BYTE_FACTOR), pow(int(BYTE_FACTOR), -1, 2**64)
+_FIRST_UP, _FIRST_DOWN = _powers(_UP, POWER_STEP), _powers(_DOWN, POWER_STEP)
 
 
 def prefix_hashes(data: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
     """Running sums from which `span_hashes` reads the hash of any span of data."""
-    up, _ = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * up[:len(data)], out=sums[1:])
-    return sums
+    step_up = np.uint64(pow(_UP, POWER_STEP, 2**64))
+    ahead = np.uint64(1)
+    with np.errstate(over="ignore"):
+        for at in range(0, len(data), POWER_STEP):
+            own = values[data[at:at + POWER_STEP]]
+            own *= _FIRST_UP[:len(own)] * ahead
+            sums[at + 1:at + 1 + len(own)] = own
+            ahead *= step_up
+    return np.cumsum(sums, out=sums)
 
 
 def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span's bytes, wherever the span lies."""
-    _, down = _powers(len(sums))
-    return mix((sums[end] - sums[start]) * down[start])
+    out = sums[end] - sums[start]
+    out *= _FIRST_DOWN[start % POWER_STEP]
+    if len(sums) > POWER_STEP:
+        out *= _powers(pow(_DOWN, POWER_STEP, 2**64), len(sums) // POWER_STEP + 1)[start // POWER_STEP]
+    return mix(out)
 
 
 def word_hashes(texts: Texts, words: Words, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
