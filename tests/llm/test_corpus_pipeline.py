@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 import corpus_pipeline
 
 
@@ -40,3 +42,12 @@ def test_rows_without_id_pass_the_near_duplicate_stage(spark):
     docs = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (5, texts[1])], "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
     assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, texts[0]), (5, texts[1])}
+
+
+def test_tokens_keep_the_order_of_the_mix_and_rows_without_id(spark, tmp_path):
+    rows = [(None if i % 7 == 0 else 1000 - i, f"word {i}", "en", "s") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").coalesce(1).repartitionByRange(5, "text")
+    docs.write.parquet(str(tmp_path / "mix"))
+    written = [i for f in sorted((tmp_path / "mix").glob("part-*.parquet")) for i in pq.read_table(f)["doc_id"].to_pylist()]
+    tokens = corpus_pipeline.write_tokens(spark, spark.read.parquet(str(tmp_path / "mix")), "")
+    assert [r.doc_id for r in tokens.orderBy("start").collect()] == written

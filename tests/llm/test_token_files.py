@@ -2,9 +2,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from tickcast.llm import token_files
 from tickcast.llm.token_files import decode_ranks, encode_ranks, read_token_files, write_token_files
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -40,6 +42,26 @@ def test_odd_texts(spark, tmp_path):
     assert found(spark, frame.repartition(4), str(tmp_path / "t")) == expected(rows)
 
 
+def test_rare_characters(spark, tmp_path):
+    """Characters that normal forms or lower-casing take apart, beside marks and capitals."""
+    rare = [chr(c) for c in (0x130, 0x149, 0x1F0, 0x958, 0x9DC, 0xF43, 0xFB1D, 0xFB35, 0x1E9E, 0x2126, 0x212B, 0x3A3, 0x2F801, 0x1D15E)]
+    rows = [(i, f"{c}- a{c}| {c}A! A{c} {c}. x{c}y,") for i, c in enumerate(rare)]
+    assert found(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path / "t")) == expected(rows)
+
+
+def test_order_of_rows_and_files(spark, tmp_path, monkeypatch):
+    """Files by name hold the documents by the order column; an id can be missing or stand for several rows."""
+    monkeypatch.setattr(token_files, "SHARD_BYTES", 400)
+    rows = [(None if i % 10 == 3 else i % 50, f"w{i} " * 5, (i * 37) % 200) for i in range(200)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, turn int").repartition(7)
+    write_token_files(frame, str(tmp_path / "t"), TOKENIZER, 2, order_column="turn")
+    files = sorted((tmp_path / "t" / "documents").glob("part-*.parquet"))
+    assert len(files) > 3
+    stored = [i for f in files for i in pq.read_table(f)["doc_id"].to_pylist()]
+    assert stored == [i for i, _, _ in sorted(rows, key=lambda r: r[2])]
+    assert [r.doc_id for r in read_token_files(spark, str(tmp_path / "t")).orderBy("start").collect()] == stored
+
+
 def test_corpus(spark, data_root, tmp_path):
     frame = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     rows = [(r.doc_id, r.text) for r in frame.select("doc_id", "text").collect()]

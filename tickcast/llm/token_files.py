@@ -16,17 +16,19 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickcast.llm.string_exchange import identified
 from tickcast.sources import paths
 
-SHARD_TEXT_BYTES = 16_000_000
-#: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 1_500_000
+#: Bytes of token ids in one file, about.
+SHARD_BYTES = 16_000_000
+#: Words whose ids a Python worker remembers, about 180 bytes each; as many again stay from before, until they fall out of use.
+REMEMBERED_WORDS = 250_000
 MARKS = "!#$%&()*+,-./:;<=>?@[]^_`{|}~"
+TOKEN_SCHEMA = "doc_id long, place long, ids binary"
 FILE_SCHEMA = "shard int, doc_id long, start_in_shard long, n_tokens long, control binary, data binary"
 LENGTHS = np.array([[(byte >> (2 * k) & 3) + 1 for k in range(4)] for byte in range(256)], np.uint8)
 
@@ -58,24 +60,31 @@ class WordIds(dict):
 
     def __init__(self, path: str, kind: str) -> None:
         super().__init__()
-        self.kind = kind
+        self.kind, self.before = kind, {}
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) > REMEMBERED_WORDS:
+        ids = self.before.get(word) or self._coded(word.decode())
+        if len(self) >= REMEMBERED_WORDS:
+            self.before = dict(self)
             self.clear()
-        text = word.decode()
-        stem = text.rstrip(MARKS)
-        if len(stem) < len(text) and stem[-1:].isalpha() and "<|" not in text:
-            ids = self[stem.encode()] + self[text[len(stem):].encode()]
-        elif text.isalpha() and max(text) < "\u0250" and "\u0130" not in text and text != text.lower():
-            ids = self[text.lower().encode()]
-        else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
         if len(word) < 60:
             self[word] = ids
         return ids
 
+    def _coded(self, text: str) -> bytes:
+        stem = text.rstrip(MARKS)
+        if len(stem) < len(text) and _is_plain(stem[-1:]) and "<|" not in text:
+            return self[stem.encode()] + self[text[len(stem):].encode()]
+        if text != text.lower() and all(map(_is_plain, text)):
+            return self[text.lower().encode()]
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+
+
+def _is_plain(letter: str) -> bool:
+    """Whether this is a letter that normal forms and lower-casing leave a single letter."""
+    return letter.isalpha() and letter < "\u0250" and letter != "\u0130"
+
 
 @lru_cache(maxsize=1)
 def word_ids(path: str, kind: str) -> WordIds:
@@ -83,16 +92,16 @@ def word_ids(path: str, kind: str) -> WordIds:
 
 
 def rank_tokens(tokens: DataFrame, size: int) -> np.ndarray:
-    """Every token id below size, most frequent in the table of (doc_id, ids) first."""
+    """Every token id below size, most frequent in a table with a column of ids first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
         for batch in batches:
-            total += np.bincount(np.frombuffer(b"".join(batch.column(1).to_pylist()), _kind(size)), minlength=size)
+            total += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), _kind(size)), minlength=size)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["token", "times"])
 
     totals = np.zeros(size, np.int64)
-    for token, times in tokens.mapInArrow(count, "token long, times long").groupBy("token").agg(F.sum("times")).collect():
+    for token, times in tokens.select("ids").mapInArrow(count, "token long, times long").groupBy("token").agg(F.sum("times")).collect():
         totals[token] = times
     return np.argsort(-totals, kind="stable").astype("<u4")
 
@@ -102,58 +111,50 @@ def _kind(size: int) -> str:
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_id: int, id_column: str = "doc_id",
-                      text_column: str = "text") -> None:
-    """Writes every document's ids and end_id, in ascending id order over the shards, to a folder that must be new.
+                      text_column: str = "text", order_column: str | None = None) -> None:
+    """Writes every document's ids and end_id to a folder that must be new.
 
-    A null text has only the end id. Rows with one id stand together, in any order;
-    rows without one are left out.
+    Documents stand in ascending order of `order_column`, a number (their id by default), through all files by name;
+    null comes first, ties are in any order. A null text has only the end id.
     """
-    texts = identified(documents, id_column, text_column)
+    place = F.coalesce(F.col(order_column or id_column).cast("long"), F.lit(-2**63))
+    texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), place.alias("place"), F.col(text_column).alias("text"))
     size = max(Tokenizer.from_file(tokenizer_path).get_vocab_size(), end_id + 1)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, end = word_ids(tokenizer_path, _kind(size)), np.array([end_id], _kind(size)).tobytes()
         for batch in batches:
             # Words end at ASCII white space alone.
-            ids = [b"".join([*map(known.__getitem__, (text.as_py() or b"").split()), end]) for text in batch.column(1).cast(pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            ids = [b"".join([*map(known.__getitem__, (text.as_py() or b"").split()), end]) for text in batch.column(2).cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(ids, pa.binary())], names=["doc_id", "place", "ids"])
 
     # Texts are tokenized once; ranks need the counts of all of them.
     spark = documents.sparkSession
-    texts.mapInArrow(tokenize, "doc_id long, ids binary").write.option("compression", "zstd").parquet(f"{path}/unranked")
+    texts.mapInArrow(tokenize, TOKEN_SCHEMA).write.option("compression", "zstd").parquet(f"{path}/unranked")
     tokens = spark.read.parquet(f"{path}/unranked")
     token_of_rank = rank_tokens(tokens, size)
     rank_of_token = np.argsort(token_of_rank).astype("<u4")
-    shards = max(1, -(-(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_TEXT_BYTES))
-    bounds = np.unique(texts.approxQuantile("doc_id", [i / shards for i in range(1, shards)], 0.1 / shards)) if shards > 1 else []
+    shards = max(1, -(-(tokens.agg(F.sum(F.octet_length("ids"))).first()[0] or 0) // SHARD_BYTES))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, at = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            sizes, control, data = [], [], []
+            starts, sizes, control, data = [], [], [], []
             for own in batch.column(1):
                 ranks = rank_of_token[np.frombuffer(own.as_py(), _kind(size))]
                 lengths, values = encode_ranks(ranks)
+                starts.append(at)
                 sizes.append(len(ranks))
+                at += len(ranks)
                 control.append(lengths)
                 data.append(values)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.searchsorted(bounds, ids, "right"), pa.int32()), batch.column(0), pa.array([0] * len(ids), pa.int64()),
-                 pa.array(sizes, pa.int64()), pa.array(control, pa.binary()), pa.array(data, pa.binary())],
+                [pa.array([shard] * len(sizes), pa.int32()), batch.column(0), pa.array(starts, pa.int64()), pa.array(sizes, pa.int64()),
+                 pa.array(control, pa.binary()), pa.array(data, pa.binary())],
                 names=["shard", "doc_id", "start_in_shard", "n_tokens", "control", "data"])
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, at = None, 0
-        for batch in batches:
-            starts = []
-            for own, size in zip(batch.column(0).to_pylist(), batch.column(3).to_pylist()):
-                shard, at = own, at if own == shard else 0
-                starts.append(at)
-                at += size
-            yield batch.set_column(2, "start_in_shard", pa.array(starts, pa.int64()))
-
-    encoded = tokens.mapInArrow(encode, FILE_SCHEMA).repartition("shard").sortWithinPartitions("shard", "doc_id")
-    encoded.mapInArrow(place, FILE_SCHEMA).write.parquet(f"{path}/documents")
+    ordered = tokens.repartitionByRange(shards, "place").sortWithinPartitions("place").select("doc_id", "ids")
+    ordered.mapInArrow(encode, FILE_SCHEMA).write.parquet(f"{path}/documents")
     paths.remove_made(spark, f"{path}/unranked")
     spark.createDataFrame(list(enumerate(token_of_rank.tolist())), "rank long, token long").coalesce(1).write.parquet(f"{path}/ranks")
 
@@ -176,5 +177,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     shards = rows.groupBy("shard").agg(F.sum("n_tokens").alias("size")).select(
         "shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("ahead"))
     decoded = rows.mapInArrow(decode, "doc_id long, n_tokens long, ids_crc32 long, shard int, start_in_shard long, ids binary")
-    return decoded.join(F.broadcast(shards), "shard").select(
+    return decoded.join(shards, "shard").select(
         "doc_id", (F.col("ahead") + F.col("start_in_shard")).alias("start"), "n_tokens", "ids_crc32", "ids")
