@@ -53,9 +53,16 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Writes the token files and returns each document's place and checksum in them."""
+    """Writes the token files in the order of the mix and returns each document's place and checksum in them.
+
+    The mix was written in its order, so a row's place is that of its file and its row in there; rows that come from
+    no files stand as they are.
+    """
     path = f"{checkpoint_root(spark)}/token-files-{uuid.uuid4().hex}"
-    write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), END_ID)
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("long")
+    place = part * 2**40 + F.col("_metadata.row_index") if docs.inputFiles() else F.monotonically_increasing_id()
+    placed = docs.select("doc_id", "text", place.alias("place"))
+    write_token_files(placed, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), END_ID, order_column="place")
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
