@@ -3,8 +3,8 @@ import re
 import numpy as np
 import pytest
 
-from tickcast.llm.personal_data import (KINDS, is_card, pattern_spans, personal_spans, sample_texts, tag_characters,
-                                        train_on_patterns, written, _symbols)
+from tickcast.llm.personal_data import (KINDS, NOTATIONS, is_card, made_up, pattern_spans, personal_spans, regions, sample_texts,
+                                        tag_characters, train_on_patterns, written, _symbols)
 from tickcast.llm.span_tagger import best_labels, label_scores, loss_and_gradient, new_weights
 
 # All addresses and numbers here are made up for the tests.
@@ -27,6 +27,11 @@ def test_card_and_phone():
     assert [k for _, k, _ in pattern_spans(TEXTS[3])].count(3) == 3
 
 
+def test_long_runs_of_zeros():
+    text = "0" * 5000 + "1.2.3.4 " + "0" * 5000 + ".1.2.256"
+    assert [(a, b) for a, k, b in pattern_spans(text) if k == 1] == [(0, 5007)]
+
+
 def test_gradient_and_viterbi():
     rng = np.random.default_rng(1)
     weights = new_weights(4, 3, 2, rng)
@@ -46,9 +51,41 @@ def test_gradient_and_viterbi():
     assert total(best[:, 0]) == pytest.approx(max(map(total, np.ndindex(*[3] * 6))), abs=1e-4)
 
 
-def test_trained_tagger(spark, data_root):
-    documents = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
-    tagger = train_on_patterns(sample_texts(documents, max_texts=300))
+@pytest.fixture(scope="module")
+def documents(spark, data_root):
+    return spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+
+
+@pytest.fixture(scope="module")
+def tagger(documents):
+    return train_on_patterns(sample_texts(documents, max_texts=300))
+
+
+def test_notations_that_patterns_miss(spark, documents, tagger):
+    """New values in notations of the training, and some notations it has not seen, inside real texts."""
+    rng = np.random.default_rng(12)
+    unseen = ["{w}_{w} @ {w}.example", "{b} .{b} .{b} .{b}", "{c:~}", "({d}{d}{d}{d}) {d}{d}{d} {d}{d}{d}"]
+    texts = [r.text.split(" ") for r in documents.where("length(text) between 500 and 5000 and doc_id % 7 = 3").orderBy("doc_id").limit(400).collect()]
+    rows, truth = [], {}
+    for i, words in enumerate(texts):
+        kind = i % 4
+        value = made_up(unseen[kind] if i % 5 == 0 else rng.choice(NOTATIONS[kind]), rng)
+        before = " ".join(words[:rng.integers(len(words))]) + " "
+        rows.append((i, before + value + " " + words[-1]))
+        truth[i] = f"{KINDS[kind]}:{len(before)}:{len(before) + len(value)}"
+    got = {r.id: r.p for r in spark.createDataFrame(rows, "id long, text string").select("id", personal_spans(tagger, "text").alias("p")).collect()}
+    by_patterns = sum(truth[i] in p.base_list.split(",") for i, p in got.items())
+    hits = sum(truth[i] in p.all_list.split(",") for i, p in got.items())
+    assert by_patterns < 20 and hits > 340
+
+
+def test_regions_leave_out_no_pattern(tagger):
+    for text in [*TEXTS, "x" * 200 + " a@b.cd " + "y" * 200]:
+        low, high = regions(_symbols(np.frombuffer(text.encode(), np.uint8)), np.array([0, len(text)]))
+        assert all(any(x <= a and b <= y or b - a > 40 for x, y in zip(low, high)) for a, _, b in pattern_spans(text))
+
+
+def test_trained_tagger(spark, documents, tagger):
     held_out = [r.text for r in documents.where("text like '%@%'").orderBy("doc_id").limit(150).collect()]
     right = wrong = missed = 0
     for text in held_out:

@@ -21,16 +21,16 @@ from tickcast.llm.text_arrays import LOWERED_VALUES, find_words, run_hashes, tex
 MATCH_TYPE = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
 BLOCK_ITEMS = 4
 LOOKUP_BITS = 20
-#: Items of one index; more items are searched with several indexes in turn.
-MAX_ITEMS = 50_000
+#: Items of one index; more items are searched with several indexes in turn, weighted alike.
+MAX_ITEMS = 2_000
 PART_GRAM = 3
 
 
 class ItemIndex(NamedTuple):
     """Postings of term t: items[first[t]:first[t + 1]] in rising order, with weights alike.
 
-    block_best[t, b] is the largest weight of t in block b, best[t] the largest of all. parts holds the word
-    sequence hashes of each item's question and answer.
+    block_best[t, b] is the largest weight of t in block b, best[t] the largest of all. parts holds the length of
+    each item's word sequences, and the hashes of those of its question and its answer.
     """
     ids: np.ndarray
     terms: np.ndarray
@@ -40,39 +40,56 @@ class ItemIndex(NamedTuple):
     weights: np.ndarray
     best: np.ndarray
     block_best: np.ndarray
-    parts: list[tuple[np.ndarray, np.ndarray]]
+    parts: list[tuple[int, np.ndarray, np.ndarray]]
     stride: int
 
 
-def build_index(ids: list[int], texts: list[str | None], min_words: int = 5, k1: float = 1.2, b: float = 0.75) -> ItemIndex:
-    """The first half of an item's words is its question, the rest its answer. Items under min_words are left out."""
-    hashes = [np.zeros(0, np.uint64)] * len(ids)
+def item_words(texts: list[str | None]) -> list[np.ndarray]:
+    """The hashes of each item's words, A-Z lower-cased."""
+    out = [np.zeros(0, np.uint64)] * len(texts)
     for block in text_blocks(pa.array(texts, pa.string())):
         words = find_words(block)
         own = word_hashes(block, words, LOWERED_VALUES)
         for i in range(block.count):
-            hashes[block.first + i] = own[words.first[i]:words.first[i + 1]]
-    used = [i for i, h in enumerate(hashes) if len(h) >= min_words]
-    hashes = [hashes[i] for i in used]
+            out[block.first + i] = own[words.first[i]:words.first[i + 1]]
+    return out
+
+
+class Rarity(NamedTuple):
+    """How rare each word is among all items, and how long items are; every index weighs its items by these."""
+    terms: np.ndarray
+    rarity: np.ndarray
+    mean_size: float
+
+
+def rarity_of(items: list[np.ndarray]) -> Rarity:
+    terms, held_by = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(np.unique, items)]), return_counts=True)
+    return Rarity(terms, np.log1p((len(items) - held_by + 0.5) / (held_by + 0.5)), float(np.mean([len(h) for h in items] or [1])))
+
+
+def build_index(ids: list[int], hashes: list[np.ndarray], corpus: Rarity, k1: float = 1.2, b: float = 0.75) -> ItemIndex:
+    """The first half of an item's words is its question, the rest its answer; items too short to part are one of both."""
     sizes = np.array([len(h) for h in hashes], float)
     terms, term = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_inverse=True)
-    item = np.repeat(np.arange(len(used)), sizes.astype(int))
-    pair, times = np.unique(term * max(1, len(used)) + item, return_counts=True)
-    term, item = np.divmod(pair, max(1, len(used)))
-    held_by = np.bincount(term, minlength=len(terms))
-    rarity = np.log1p((len(used) - held_by + 0.5) / (held_by + 0.5))
-    norm = k1 * (1 - b + b * sizes / (sizes.mean() if len(sizes) else 1))
+    item = np.repeat(np.arange(len(ids)), sizes.astype(int))
+    pair, times = np.unique(term * max(1, len(ids)) + item, return_counts=True)
+    term, item = np.divmod(pair, max(1, len(ids)))
+    rarity = corpus.rarity[np.searchsorted(corpus.terms, terms)]
+    norm = k1 * (1 - b + b * sizes / corpus.mean_size)
     weights = rarity[term] * times * (k1 + 1) / (times + norm[item])
-    weights /= np.bincount(item, weights, len(used))[item]
-    block_best = np.zeros((len(terms), len(used) // BLOCK_ITEMS + 1), np.float32)
+    weights /= np.bincount(item, weights, len(ids))[item]
+    block_best = np.zeros((len(terms), len(ids) // BLOCK_ITEMS + 1), np.float32)
     np.maximum.at(block_best, (term, item // BLOCK_ITEMS), weights.astype(np.float32) * np.float32(1.0001))
     lookup = np.full(1 << LOOKUP_BITS, -1, np.int32)
     lookup[terms >> np.uint64(64 - LOOKUP_BITS)] = np.arange(len(terms))  # of terms in one slot the last; see term_numbers
-    half = [len(h) // 2 for h in hashes]
-    grams = lambda h: np.unique(run_hashes(h, min(PART_GRAM, len(h))))
-    return ItemIndex(np.array([ids[i] for i in used], np.int64), terms, lookup, np.searchsorted(term, np.arange(len(terms) + 1)),
-                     item, weights, block_best.max(1, initial=0), block_best,
-                     [(grams(h[:m]), grams(h[m:])) for h, m in zip(hashes, half)], int(sizes.max(initial=8)))
+
+    def parts(h: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+        if len(h) < 2 * PART_GRAM:
+            return len(h), (whole := run_hashes(h, len(h))), whole
+        return PART_GRAM, *(np.unique(run_hashes(own, PART_GRAM)) for own in (h[:len(h) // 2], h[len(h) // 2:]))
+
+    return ItemIndex(np.array(ids, np.int64), terms, lookup, np.searchsorted(term, np.arange(len(terms) + 1)), item, weights,
+                     block_best.max(1, initial=0), block_best, list(map(parts, hashes)), int(sizes.max(initial=8)))
 
 
 def term_numbers(index: ItemIndex, hashes: np.ndarray) -> np.ndarray:
@@ -158,37 +175,36 @@ def match_items(index: ItemIndex, column: pa.Array, threshold: float, min_overla
             for item, score in wand(index, own, threshold):
                 key = int(owner[p]), item
                 found[key] = max(score, found.get(key, 0.0))
-        grams: dict[int, np.ndarray] = {}
+        grams: dict[tuple[int, int], np.ndarray] = {}
         for (t, item), score in sorted(found.items()):
-            own = hashes[words.first[t]:words.first[t + 1]]
-            overlap = []
-            for part in index.parts[item]:
-                n = PART_GRAM if len(part) else 1
-                if t not in grams:
-                    grams = {t: np.unique(run_hashes(own, n))}
-                overlap.append(float(np.isin(part, grams[t]).mean()))
+            n, *halves = index.parts[item]
+            if (t, n) not in grams:
+                grams = {key: g for key, g in grams.items() if key[0] == t} | {
+                    (t, n): np.unique(run_hashes(hashes[words.first[t]:words.first[t + 1]], n))}
+            overlap = [float(np.isin(part, grams[t, n]).mean()) for part in halves]
             if min(overlap) >= min_overlap:
                 out[texts.first + t].append({"item_id": int(index.ids[item]), "score": min(score, 1.0),
                                              "question_overlap": overlap[0], "answer_overlap": overlap[1]})
     return out
 
 
-def contained_items(items: DataFrame, text: Column | str, threshold: float = 0.6, min_overlap: float = 0.5,
+def contained_items(items: DataFrame, text: Column | str, threshold: float = 0.6, min_overlap: float = 0.5, min_words: int = 1,
                     item_id_column: str = "item_id", item_text_column: str = "text") -> Column:
     """The test items that a text holds, as an array of item_id, score, question_overlap and answer_overlap.
 
     An item counts if one passage holds `threshold` of its BM25 weight and the text holds min_overlap of the
-    three-word sequences of its question and as much of its answer. A-Z is lower-cased. Null or empty texts
-    hold nothing, items without an id or text and very short ones are never found.
+    three-word sequences of its question and as much of its answer. An item of under six words counts if the text has
+    just these words in a row. A-Z is lower-cased. Null or empty texts hold nothing; items without an id, without
+    words or with fewer than min_words are never found.
     """
-    rows = items.select(F.col(item_id_column).cast("long"), item_text_column).dropna()
-    parts = max(1, -(-rows.count() // MAX_ITEMS))
-    found = []
-    for part in range(parts):
-        own = rows.where(F.pmod(F.xxhash64(item_id_column), F.lit(parts)) == part).distinct().orderBy(item_id_column).collect()
-        index = build_index([r[0] for r in own], [r[1] for r in own])
+    rows = items.select(F.col(item_id_column).cast("long").alias("id"), F.col(item_text_column).alias("text")).dropna().distinct().orderBy("id", "text").collect()
+    words = [(r.id, own) for r, own in zip(rows, item_words([r.text for r in rows])) if len(own) >= max(1, min_words)]
+    corpus, found = rarity_of([own for _, own in words]), []
+    for first in range(0, max(1, len(words)), MAX_ITEMS):
+        part = words[first:first + MAX_ITEMS]
+        index = build_index([i for i, _ in part], [own for _, own in part], corpus)
         found.append(F.arrow_udf(lambda column, index=index: pa.array(
             match_items(index, column, threshold, min_overlap),
             pa.list_(pa.struct([("item_id", pa.int64()), ("score", pa.float64()),
                                 ("question_overlap", pa.float64()), ("answer_overlap", pa.float64())]))), MATCH_TYPE)(text))
-    return F.concat(*found) if parts > 1 else found[0]
+    return F.concat(*found) if len(found) > 1 else found[0]

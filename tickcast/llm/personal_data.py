@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickcast.llm.span_tagger import Weights, best_labels, train_tagger
+from tickcast.llm.samples import sampled_texts
+from tickcast.llm.span_tagger import Weights, best_path, label_scores, train_tagger
 from tickcast.llm.text_arrays import ranges, text_blocks
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -30,13 +31,23 @@ SYMBOL[[32, *range(9, 14)]] = 3
 SYMBOL[[ord(c) for c in _OWN_SYMBOLS]] = np.arange(6, 6 + len(_OWN_SYMBOLS))
 SYMBOLS = 6 + len(_OWN_SYMBOLS)
 
-WINDOW, MARGIN = 128, 16
+#: Characters of a window; each starts half a window after the last, so every character is read in two contexts.
+WINDOW = 64
+#: The tagger reads only near an @ sign, or where so many digits stand within so many characters.
+LEAST_DIGITS, WITHIN = 4, 16
+AROUND = 24
 
 
 def _digits(text: str) -> list[int]:
     return [int(c) for c in text if c in "0123456789"]
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether the number is at most 255, however many zeros come first."""
+    digits = digits.lstrip("0")
+    return len(digits) < 4 and int(digits or 0) <= 255
+
+
 def passes_luhn(digits: list[int]) -> bool:
     return sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
@@ -59,7 +70,7 @@ def pattern_spans(text: str) -> list[Span]:
             out.append((start, 0, found.end()))
             after = found.end()
         at = text.find("@", max(at + 1, after))
-    out += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    out += [(m.start(), 1, m.end()) for m in _IP.finditer(text) if all(_is_byte(p) for p in m[0].split("."))]
     out += [(m.start(), 2, m.end()) for m in _CARD.finditer(text) if is_card(m[0])]
     out += [(m.start(), 3, m.end()) for m in _PHONE.finditer(text) if 10 <= len(_digits(m[0])) <= 15]
     return sorted(out)
@@ -74,84 +85,139 @@ def _symbols(data: np.ndarray) -> np.ndarray:
     return SYMBOL[data[(data & 0xC0) != 0x80]]
 
 
-def _windows(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Overlapping windows of each text, time first, and where each window's core starts."""
-    step = WINDOW - 2 * MARGIN
-    sizes = np.diff(offsets)
-    count = -(-sizes // step)
-    text = np.repeat(np.arange(len(sizes)), count)
-    core = ranges(np.zeros(len(sizes), np.int64), count) * step + offsets[text]
-    at = core - MARGIN + np.arange(WINDOW)[:, None]
-    inside = (at >= offsets[text]) & (at < offsets[text + 1])
-    return np.where(inside, symbols[np.where(inside, at, 0)], 0), core
+def regions(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First character and end of each stretch in which a span can be, never across texts."""
+    digits = np.concatenate(([0], np.cumsum(symbols == 1)))
+    at = np.arange(len(symbols))
+    dense = digits[np.minimum(at + WITHIN, len(symbols))] - digits[at] >= LEAST_DIGITS
+    centres = np.flatnonzero((symbols == SYMBOL[64]) | (dense & (symbols == 1)))
+    if not len(centres):
+        return centres, centres
+    text = np.searchsorted(offsets, centres, "right") - 1
+    low, high = np.maximum(centres - AROUND, offsets[text]), np.minimum(centres + WITHIN + AROUND, offsets[text + 1])
+    new = np.concatenate(([True], (low[1:] > high[:-1]) | (text[1:] != text[:-1])))
+    return low[new], high[np.append(np.flatnonzero(new)[1:], len(centres)) - 1]
+
+
+def _windows(symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping windows of each region, time first, and the place of each of their characters (-1 outside the region)."""
+    half = WINDOW // 2
+    count = -(-(high - low) // half) + 1
+    region = np.repeat(np.arange(len(low)), count)
+    at = low[region] + (ranges(np.zeros(len(low), np.int64), count) - 1) * half + np.arange(WINDOW)[:, None]
+    at = np.where((at >= low[region]) & (at < high[region]), at, -1)
+    return np.where(at >= 0, symbols[at], 0), at
 
 
 def tag_characters(tagger: Weights, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The label of every character: 0, or a kind's place in KINDS plus 1.
 
-    Windows overlap by twice the margin. Each character takes its label from the window in whose core it lies,
-    where it has context on both sides.
+    The label scores of overlapping windows are averaged, those in the middle of a window counting most, and one
+    best sequence is then found for each whole region: no span is cut where windows meet.
     """
-    windows, core = _windows(symbols, offsets)
-    out = np.zeros(len(symbols) + WINDOW, np.int8)
-    labels = best_labels(tagger, windows)[MARGIN:-MARGIN]
-    inside = windows[MARGIN:-MARGIN] > 0
-    out[(core + np.arange(len(labels))[:, None])[inside]] = labels[inside]
-    return out[:len(symbols)]
-
-
-def believable(kind: int, text: str) -> bool:
-    """Whether a span that only the tagger found can be of its kind."""
-    digits = _digits(text)
-    if kind == 0:
-        return bool(re.fullmatch(r"[^\s@]+ ?@ ?[^\s@]+( ?\. ?[^\s@]+)+", text))
-    if kind == 1:
-        parts = re.findall(r"[0-9]+", text)
-        return len(parts) == 4 and all(len(p) <= 3 and int(p) <= 255 for p in parts)
-    if kind == 2:
-        return is_card(text)
-    return 9 <= len(digits) <= 15 and len(text) <= 2 * len(digits) and any(c in "() -." for c in text)
+    out = np.zeros(len(symbols), np.int8)
+    low, high = regions(symbols, offsets)
+    if not len(low):
+        return out
+    kinds = len(tagger["bias"])
+    total, weight = np.zeros((len(symbols) + 1, kinds), np.float32), np.zeros(len(symbols) + 1, np.float32)
+    trust = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1)).astype(np.float32)
+    for first in range(0, len(low), 2000):
+        windows, at = _windows(symbols, low[first:first + 2000], high[first:first + 2000])
+        scores = label_scores(tagger, windows) * trust[:, None, None]
+        for half in (slice(0, WINDOW // 2), slice(WINDOW // 2, WINDOW)):  # within a half, places occur once
+            total[at[half]] += scores[half]
+            weight[at[half]] += trust[half, None]
+    # Regions of like length are decoded side by side; padding favours label 0 and comes last.
+    length = high - low
+    group = np.ceil(np.log2(length)).astype(int)
+    for size in np.unique(group):
+        own = np.flatnonzero(group == size)
+        at = low[own] + np.arange(length[own].max())[:, None]
+        inside = at < high[own]
+        at = np.where(inside, at, len(symbols))
+        scores = total[at] / np.maximum(weight[at], 1)[:, :, None]
+        scores[~inside] = [0] + [-1e4] * (kinds - 1)
+        out[at[inside]] = best_path(scores, tagger["crf"])[inside]
+    return out
+
+
+#: Ways to write the kinds of personal data that the patterns miss, and harmless numbers; both are made up for training.
+#: {d} is a digit, {b} a number up to 255, {w} a word, {c} a card number whose groups the notation parts.
+NOTATIONS = [["{w}.{w} @ {w}.example", "{w}@ {w} . example", "{w}{d}{d} @{w}.example.com"],
+             ["{b} . {b} . {b} . {b}", "{b}:{b}:{b}:{b}", "{b}[.]{b}[.]{b}[.]{b}"],
+             ["{c:.}", "{c:/}", "{c:_}"],
+             ["({d}{d}{d}) {d}{d}{d}-{d}{d}{d}{d}", "0{d}{d} {d}{d}{d}{d} {d}{d}{d}{d}", "{d}{d}{d}-{d}{d}{d}-{d}{d}{d}{d}", "00{d}{d} {d}{d}{d} {d}{d}{d}{d}{d}{d}"]]
+HARMLESS = ["{d}{d}.{d}{d}.20{d}{d} {d}{d}:{d}{d}", "20{d}{d}-0{d}-1{d}", "{d}{d}{d}{d}{d}{d}{d}{d}{d}{d}{d}{d}{d}", "pages {d}{d}{d}-{d}{d}{d}", "{d},{d}{d}{d},{d}{d}{d}",
+            "v{d}.{d}{d}.{d}", "@{w}", "{d}{d}{d}{d}{d}{d}{d}", "{d}{d} {d}{d} {d}{d}", "No. {d}{d}{d}{d}/{d}{d}"]
+
+
+def made_up(notation: str, rng: np.random.Generator) -> str:
+    def fill(match: re.Match) -> str:
+        kind = match[0][1]
+        if kind == "c":
+            digits = rng.integers(0, 10, 15).tolist()
+            digits.append(next(d for d in range(10) if passes_luhn([*digits, d])))
+            return match[0][3].join("".join(map(str, digits[i:i + 4])) for i in range(0, 16, 4))
+        return "".join(rng.choice(list("abdeiknorstu"), 6)) if kind == "w" else str(rng.integers(10 if kind == "d" else 256))
+
+    return re.sub(r"{[^}]*}", fill, notation)
 
 
 def train_on_patterns(texts: list[str], max_windows: int = 3000, seed: int = 9) -> Weights | None:
-    """Trains the tagger on windows around the spans that the patterns find, and on others without any.
+    """Trains the tagger on what the patterns find in texts and on made-up notations that they miss, put between the words.
 
-    A third of the phone numbers lose their country code, so that the tagger learns to know them by their
-    shape. Returns None if no text has a span.
+    Returns None without texts.
     """
     rng = np.random.default_rng(seed)
     with_spans, without = [], []
     for text in texts:
-        labels, kept = np.zeros(len(text), np.int8), np.ones(len(text), bool)
-        for start, kind, end in pattern_spans(text):
-            labels[start:end] = kind + 1
-            code = re.match(r"\+[0-9]+ ", text[start:end])
-            if kind == 3 and code and rng.random() < 1 / 3:
-                kept[start:start + code.end()] = False
-        points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4")[kept]
-        symbols = np.where(points < 128, SYMBOL[np.minimum(points, 127)], np.where(points < 0x2000, 2, SYMBOL[0xE2])).astype(np.uint8)
-        labels = labels[kept]
-        windows, core = _windows(symbols, np.array([0, len(symbols)]))
-        at = core - MARGIN + np.arange(WINDOW)[:, None]
-        own = np.where(windows > 0, labels[np.clip(at, 0, max(0, len(labels) - 1))], 0) if len(labels) else windows
+        pieces, labels = [], []
+
+        def add(piece: str, kind: int = 0) -> None:
+            pieces.append(piece)
+            labels.append(np.full(len(piece), kind, np.int8))
+
+        at = 0
+        for place in np.sort(rng.integers(0, len(text) + 1, 5)):
+            place = max(at, text.find(" ", place) + 1 or len(text))
+            add(text[at:place])
+            for start, kind, end in pattern_spans(text[at:place]):
+                labels[-1][start:end] = kind + 1
+            kind = int(rng.integers(-2, len(KINDS)))
+            add(made_up(rng.choice(NOTATIONS[kind] if kind >= 0 else HARMLESS), rng), max(0, kind + 1))
+            add(" ")
+            at = place
+        symbols = _symbols(np.frombuffer("".join(pieces).encode(), np.uint8))
+        own = np.concatenate(labels)
+        windows, at = _windows(symbols, *regions(symbols, np.array([0, len(symbols)])))
+        own = np.where(at >= 0, own[at], 0)
         for n in range(windows.shape[1]):
             (with_spans if own[:, n].any() else without).append((windows[:, n], own[:, n]))
     if not with_spans:
         return None
     pick = lambda rows, n: [rows[i] for i in rng.permutation(len(rows))[:n]]
-    rows = pick(with_spans, max_windows // 2) + pick(without, max_windows // 2)
+    rows = pick(with_spans, max_windows * 2 // 3) + pick(without, max_windows // 3)
     return train_tagger(*(np.stack(x, 1).astype(np.int64) for x in zip(*rows)), SYMBOLS, len(KINDS) + 1)
 
 
-def sample_texts(documents: DataFrame, text_column: str = "text", max_texts: int = 500, sample_chars: int = 6000) -> list[str]:
-    """Up to max_texts texts for training, half of them with an @ sign, and sample_chars characters of each."""
-    text = F.substring(text_column, 1, sample_chars)
-    order = F.xxhash64(text_column)
-    found = []
-    for has_at in (True, False):
-        rows = documents.where(F.contains(F.col(text_column), F.lit("@")) == has_at).select(order.alias("turn"), text.alias("text"))
-        found += [r.text for r in rows.orderBy("turn", "text").limit(max_texts // 2).collect()]
-    return found
+def believable(kind: int, text: str) -> bool:
+    """Whether a span that only the tagger found can be of its kind."""
+    digits = _digits(text)
+    if kind == 0:
+        return bool(re.fullmatch(r"[^\s@]+ ?@ ?[^\s@]+( ?\. ?[^\s@]+)+", text))
+    if kind == 1:
+        parts = re.findall(r"[0-9]+", text)
+        return len(parts) == 4 and all(map(_is_byte, parts))
+    if kind == 2:
+        return is_card(text)
+    return 9 <= len(digits) <= 15 and len(text) <= 2 * len(digits) and any(c in "() -." for c in text)
+
+
+def sample_texts(documents: DataFrame, text_column: str = "text", max_texts: int = 400, max_characters: int = 20_000) -> list[str]:
+    """Up to max_texts whole texts of at most max_characters for training, half of them with an @ sign."""
+    return [text for has_at in (True, False) for text in sampled_texts(
+        documents, max_texts // 2, text_column, F.contains(F.col(text_column), F.lit("@")) == has_at, max_characters)]
 
 
 RESULT_TYPE = "struct<base: array<struct<kind: string, first: long, last: long>>, base_list: string, all_list: string>"

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickcast.llm.samples import sampled_texts
 from tickcast.llm.text_arrays import Texts, find_words, text_blocks
 from tickcast.llm.word_labels import Field, Run, best_labels, train_field
 
@@ -186,12 +187,8 @@ def train_on_texts(texts: list[str], seed: int = 13) -> Field | None:
 
 def sample_texts(documents: DataFrame, text_column: str = "text", max_texts: int = 600, max_characters: int = 20_000) -> list[str]:
     """Up to max_texts whole texts of at most max_characters for training, half of them with something that the patterns look for."""
-    short = documents.where(F.length(text_column) <= max_characters).select(F.col(text_column).alias("text"))
-    found = []
-    for matches in (True, False):
-        rows = short.where(F.col("text").rlike(MAY_MATCH) == matches).orderBy(F.xxhash64("text"), "text").limit(max_texts // 2)
-        found += [r.text for r in rows.collect()]
-    return found
+    return [text for having in (F.col(text_column).rlike(MAY_MATCH), None)
+            for text in sampled_texts(documents, max_texts // 2, text_column, having, max_characters)]
 
 
 RESULT_TYPE = "struct<base: array<struct<kind: string, first: long, last: long>>, base_list: string, all_list: string>"

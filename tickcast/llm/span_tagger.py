@@ -51,8 +51,11 @@ def label_scores(weights: Weights, symbols: np.ndarray) -> np.ndarray:
 
 
 def best_labels(weights: Weights, symbols: np.ndarray) -> np.ndarray:
-    """The label sequence of the highest total score for each window (Viterbi)."""
-    scores, crf = label_scores(weights, symbols), weights["crf"]
+    return best_path(label_scores(weights, symbols), weights["crf"])
+
+
+def best_path(scores: np.ndarray, crf: np.ndarray) -> np.ndarray:
+    """The label sequence of the highest total score (Viterbi) for each column of (time, column, label) scores."""
     steps, n, labels = scores.shape
     best, came = scores[0].T.copy(), np.empty((steps, labels, n), np.int8)
     for t in range(1, steps):
