@@ -41,8 +41,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a benchmark item."""
-    found = contained_items(spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "text")
+    """Drops documents that hold a benchmark item; items under five words, which ordinary texts hold too, say nothing."""
+    found = contained_items(spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "text", min_words=5)
     return docs.where(F.size(found) == 0)
 
 
