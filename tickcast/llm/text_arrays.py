@@ -43,8 +43,14 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
+#: What a Python worker keeps from one task of an operator to the next. Operators that read blocks of texts need the
+#: memory themselves, so they drop it.
+KEPT: dict = {}
+
+
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Texts]:
     """Blocks of whole texts of about block_bytes; a null text counts as empty."""
+    KEPT.clear()
     column = pc.fill_null(column.cast(pa.large_string()), "")
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tickcast.llm.text_arrays import KEPT
 from tickcast.sources import paths
 
 #: Bytes of token ids in one file, about.
 SHARD_BYTES = 16_000_000
-#: Words whose ids a Python worker remembers, about 180 bytes each; as many again stay from before, until they fall out of use.
-REMEMBERED_WORDS = 250_000
+#: Words whose ids a Python worker remembers, about 180 bytes each, until it turns to another operator.
+REMEMBERED_WORDS = 1_500_000
 MARKS = "!#$%&()*+,-./:;<=>?@[]^_`{|}~"
 TOKEN_SCHEMA = "doc_id long, place long, ids binary"
 FILE_SCHEMA = "shard int, doc_id long, start_in_shard long, n_tokens long, control binary, data binary"
@@ -60,35 +60,35 @@ class WordIds(dict):
 
     def __init__(self, path: str, kind: str) -> None:
         super().__init__()
-        self.kind, self.before = kind, {}
+        self.kind = kind
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.before.get(word) or self._coded(word.decode())
-        if len(self) >= REMEMBERED_WORDS:
-            self.before = dict(self)
+        if len(self) > REMEMBERED_WORDS:
             self.clear()
+        text = word.decode()
+        stem = text.rstrip(MARKS)
+        if len(stem) < len(text) and _is_plain(stem[-1:]) and "<|" not in text:
+            ids = self[stem.encode()] + self[text[len(stem):].encode()]
+        elif text != text.lower() and _is_plain(text):
+            ids = self[text.lower().encode()]
+        else:
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
         if len(word) < 60:
             self[word] = ids
         return ids
 
-    def _coded(self, text: str) -> bytes:
-        stem = text.rstrip(MARKS)
-        if len(stem) < len(text) and _is_plain(stem[-1:]) and "<|" not in text:
-            return self[stem.encode()] + self[text[len(stem):].encode()]
-        if text != text.lower() and all(map(_is_plain, text)):
-            return self[text.lower().encode()]
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
-
 
-def _is_plain(letter: str) -> bool:
-    """Whether this is a letter that normal forms and lower-casing leave a single letter."""
-    return letter.isalpha() and letter < "\u0250" and letter != "\u0130"
+def _is_plain(text: str) -> bool:
+    """Whether these are letters that normal forms and lower-casing leave single letters."""
+    return text.isalpha() and max(text) < "\u0250" and "\u0130" not in text
 
 
-@lru_cache(maxsize=1)
 def word_ids(path: str, kind: str) -> WordIds:
-    return WordIds(path, kind)
+    """The words that this worker remembers for a tokenizer."""
+    if (path, kind) not in KEPT:
+        KEPT[path, kind] = WordIds(path, kind)
+    return KEPT[path, kind]
 
 
 def rank_tokens(tokens: DataFrame, size: int) -> np.ndarray:
