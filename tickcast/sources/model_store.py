@@ -53,9 +53,9 @@ def is_trained(spark: SparkSession, store: str) -> bool:
 
 
 def load(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """A table of the store; empty if no ticker has been stored yet."""
-    if any(child.startswith("ticker=") for child in paths.children(spark, table_path(store, name))):
-        return spark.read.parquet(table_path(store, name))
+    """A table of the store; empty if nothing has been stored yet."""
+    if paths.exists(spark, table_path(store, name)):
+        return spark.read.schema(SCHEMAS[name]).parquet(table_path(store, name))
     return spark.createDataFrame([], SCHEMAS[name])
 
 
@@ -65,7 +65,7 @@ def inventory(spark: SparkSession, store: str) -> DataFrame:
                                                  "trained_through")
     pca = load(spark, store, "pca").select("ticker", F.lit("pca").alias("artifact"), "trained_through")
     trained = scaler.select("ticker", "trained_through")
-    models = (load(spark, store, "models").where("kind != 'failed'").select("ticker", F.col("model").alias("artifact"))
+    models = (load(spark, store, "models").where("not kind <=> 'failed'").select("ticker", F.col("model").alias("artifact"))
               .distinct().join(trained, "ticker", "left"))
     return scaler.unionByName(pca).unionByName(models)
 
