@@ -1,7 +1,9 @@
 """Scaler, PCA, ridge and nearest neighbours against independent NumPy code; tree and
 kernel models against properties (they learn a known function, forests stay in range)."""
 
+import datetime as dt
 import os
+import tempfile
 
 import numpy as np
 import pandas as pd
@@ -159,6 +161,23 @@ def test_a_model_without_solution_leaves_the_others():
     assert set(stored[stored.model == "XGBoost"].kind) == {"node", "meta"}
 
 
+def test_a_series_with_one_training_row_is_trained_beside_others(spark):
+    draws = np.random.default_rng(5)
+    bars = []  # made up: 52 bars give two feature rows, one of them hold-out
+    for ticker, n in (("SHORT", 52), ("LONG", 120)):
+        closes = 50 + draws.normal(size=n).cumsum()
+        bars += [(ticker, dt.date(2023, 1, 2) + dt.timedelta(i), c, c + 1, c - 1, c, 1000 + i, 0.0, 0.0, i) for i, c in enumerate(closes.tolist())]
+    clean = spark.createDataFrame(bars, "ticker string, trade_date date, open double, high double, low double, close double, "
+                                        "volume bigint, dividends double, stock_splits double, ingest_seq bigint")
+    trained = training.train(spark, clean, tempfile.mkdtemp(prefix="short-series-")).toPandas()
+    n_train = trained.groupby("ticker").n_train.first()
+    assert n_train["SHORT"] == 1 and n_train["LONG"] == 56
+    assert set(trained[trained.ticker == "LONG"].model) == set(schema.MODELS)
+    ridge = trained[(trained.ticker == "SHORT") & (trained.model == "Ridge")].iloc[0]
+    known, last = (bars[50][5], bars[51][5])
+    assert np.isclose(ridge.mse, (last - known) ** 2)  # a single label is all there is to forecast
+
+
 def test_kernel_regression_of_few_and_equal_rows():
     assert kernels.fit_svr(np.zeros((0, 3)), np.zeros(0))[0].size == 0
     for rows in (1, 40):
