@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from tickcast.operators import quality
 from tickcast.plans import bar_jobs_sql as sql
 from tickcast.plans import inputs, nightly, quality_run, training
 from tickcast.sources import merge
@@ -44,6 +45,16 @@ def test_quality_run_and_reports(spark, data_dir):
         assert got == expected
 
 
+def test_quality_run_judges_the_bars_once(spark, small_dir, monkeypatch):
+    calls, count = [], quality.value_issue_counts
+    monkeypatch.setattr(quality, "value_issue_counts", lambda clean: calls.append(1) or count(clean))
+    out = tempfile.mkdtemp(prefix="quality-once-")
+    counts = quality_run.run_quality(spark, small_dir, out).toPandas()
+    assert len(calls) == 1
+    usable = spark.read.parquet(f"{out}/clean_bars").groupBy("ticker").count().toPandas()
+    assert dict(zip(usable.ticker, usable["count"])) == dict(counts[counts.is_valid][["ticker", "n_bars"]].itertuples(index=False))
+
+
 def test_merge_equals_first_arrival_and_survives_restart(spark, small_dir):
     rows = inputs.deliveries(spark, small_dir)
     edges = merge.default_boundaries(rows, 5)
