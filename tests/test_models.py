@@ -209,3 +209,40 @@ def test_metrics_and_ranking_laws(spark, sf_dir):
         assert (np.diff(g.mse.to_numpy()) >= 0).all()
     best = training.best_model(spark, sf_dir).toPandas()
     assert set(best.ticker) == set(board.ticker)
+
+
+def test_rows_are_sorted_once_for_all_boosted_trees(monkeypatch):
+    z, y = _rows_of_trees()
+    sorts, own = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda *a, **k: sorts.append("lexsort") or own(*a, **k))
+    sorted_rows = trees.sorted_rows
+    monkeypatch.setattr(trees, "sorted_rows", lambda x: sorts.append("rows") or sorted_rows(x))
+    trees.fit_xgb_like(z, y)
+    assert sorts == ["rows"]
+
+
+def test_a_split_is_the_best_of_all():
+    z, y = _rows_of_trees()
+    _, (tree, *_) = trees.fit_xgb_like(z, y, rounds=1, depth=2, base=100.0)
+    g = 100.0 - y
+    gain = lambda rows: g[rows].sum() ** 2 / (rows.sum() + 1)
+    rows = np.ones(y.size, dtype=bool)
+    for node in (0, tree["left"][0]):
+        cuts = [(gain(rows & (z[:, f] <= v)) + gain(rows & (z[:, f] > v)), f, v) for f in range(z.shape[1]) for v in z[rows, f] if v < z[rows, f].max()]
+        _, feature, below = max(cuts)
+        assert tree["feature"][node] == feature
+        np.testing.assert_array_equal(z[rows, feature] <= tree["threshold"][node], z[rows, feature] <= below)
+        rows &= z[:, feature] <= below
+
+
+def test_leafwise_trees_of_constant_inputs_predict_the_mean():
+    y = np.arange(50.0)
+    base, fitted = trees.fit_lgbm_like(np.zeros((50, 3)), y)
+    assert base == y.mean() and all(t["feature"].tolist() == [-1] for t in fitted)
+    np.testing.assert_allclose(base + sum(trees.predict_tree(t, np.zeros((1, 3))) for t in fitted), y.mean())
+
+
+def _rows_of_trees():
+    draws = np.random.default_rng(8)
+    z = draws.normal(size=(90, 3))
+    return z, 100 + 4 * z[:, 0] - 3 * (z[:, 1] > 0) + draws.normal(size=90)
