@@ -7,7 +7,9 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
+from tickcast.operators import quality
 from tickcast.plans import bar_jobs, quality_run, streaming_jobs, training
+from tickcast.streaming import bar_quality
 from tests.helpers import assert_same
 
 
@@ -49,6 +51,23 @@ def test_second_run_over_changed_bars(spark, folder):
     assert second.where("not is_valid").count() == 1
 
 
+def test_stream_counts_as_batches_double(spark, folder, monkeypatch):
+    """Many small files don't each read all earlier deliveries again, and a later run counts what is new."""
+    path, names = folder
+    spark.read.parquet(f"{path}/daily_bars.parquet").limit(600).repartition(6).write.mode("append").parquet(f"{path}/daily_bars.parquet")
+    calls, count = [], quality.quality_counts
+    monkeypatch.setattr(quality, "quality_counts", lambda *a: calls.append(1) or count(*a))
+    first = bar_quality.run(spark, path, f"{path}/state", batch_bytes=1)
+    assert sum(name.isdigit() for name in os.listdir(f"{path}/state/_checkpoint/commits")) == 9
+    assert len(calls) == 5  # after 1, 2, 4 and 8 files and at the end
+    assert_same(first, quality_run.quality_check_run(spark, path).toPandas(), ["ticker"])
+
+    later_delivery(spark, path, names[1])
+    second = bar_quality.run(spark, path, f"{path}/state", batch_bytes=1)
+    assert_same(second, quality_run.quality_check_run(spark, path).toPandas(), ["ticker"])
+    assert [r.ticker for r in second.where("not is_valid").collect()] == [names[1]]
+
+
 def test_unsupported_series_are_scored(spark, folder):
     path, names = folder
     scored = training.score_models(spark, path)
